@@ -70,6 +70,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return folder or None
 
 
+def work_root(spark: SparkSession) -> str:
+    """The folder jobs write intermediate and published tables under.
+
+    The session's ``spark.checkpoint.dir`` when set. A local-mode session
+    without one runs on one machine, so a private local folder is created; a
+    cluster session without one is an error, never a silent machine-local path.
+    """
+    folder = checkpoint_dir(spark)
+    if folder is not None:
+        return folder
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark)
+    raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
+
+
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder; fails when the session names none."""
     folder = checkpoint_dir(spark)
@@ -80,7 +95,7 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
-    base = require_checkpoint_dir(spark).rstrip("/")
+    base = work_root(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
