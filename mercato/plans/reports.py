@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import categories, cohorts, customers, quality, revenue, sellers
+from mercato.operators import approx, audits, categories, cohorts, customers, quality, revenue, sellers
 from mercato.sources import tables
 from mercato.sources.tables import Marketplace
 
@@ -292,3 +292,73 @@ def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def load_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table made by tables.clean_merchants."""
     return tables.clean_merchants(_t(spark, folder))
+
+
+# ---- audits ------------------------------------------------------
+
+
+def input_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """audits.input_profile with its defaults."""
+    return audits.input_profile(_t(spark, folder))
+
+
+def referential_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """audits.referential_integrity_audit with its defaults."""
+    return audits.referential_integrity_audit(_t(spark, folder))
+
+
+def orphan_unit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """audits.orphan_unit_quarantine with its defaults."""
+    return audits.orphan_unit_quarantine(_t(spark, folder))
+
+
+def purchase_timeline_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """audits.purchase_timeline_audit with its defaults."""
+    return audits.purchase_timeline_audit(_t(spark, folder))
+
+
+def status_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """audits.status_vocabulary with its defaults."""
+    return audits.status_vocabulary(_t(spark, folder))
+
+
+# ---- approx ------------------------------------------------------
+
+
+def approx_identity_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """approx.approx_identity_cardinality with its defaults."""
+    return approx.approx_identity_cardinality(_t(spark, folder))
+
+
+def approx_monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """approx.approx_monthly_buyers with its defaults."""
+    return approx.approx_monthly_buyers(_t(spark, folder))
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """approx.approx_delivery_days_quantiles with its defaults."""
+    return approx.approx_delivery_days_quantiles(_t(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """approx.approx_top_products with its defaults."""
+    return approx.approx_top_products(_t(spark, folder))
+
+
+# ---- batch and validation ------------------------------------------------
+
+
+def marketplace_report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the restartable report batch into a new folder under the session's work folder."""
+    from mercato.plans.batch import run_report_batch
+    from mercato.session import scratch_folder
+
+    return run_report_batch(spark, folder, scratch_folder(spark, "report-batch"))
+
+
+def validation_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the five sanity-check outputs under the work folder and return their headline row."""
+    from mercato.plans.validation import run_validation_suite
+    from mercato.session import scratch_folder
+
+    return run_validation_suite(_t(spark, folder), scratch_folder(spark, "validation"))
