@@ -362,3 +362,20 @@ def validation_suite(spark: SparkSession, folder: str) -> DataFrame:
     from mercato.session import scratch_folder
 
     return run_validation_suite(_t(spark, folder), scratch_folder(spark, "validation"))
+
+
+# ---- graph ---------------------------------------------------------------
+
+
+def buyer_seller_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of people and sellers linked by delivered purchases."""
+    from mercato.operators import graph
+
+    return graph.buyer_seller_components(_t(spark, folder))
+
+
+def rfm_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """k-means segments (k = 4) over standardised recency, frequency and spend."""
+    from mercato.operators import segments
+
+    return segments.rfm_kmeans_segments(_t(spark, folder))
