@@ -120,8 +120,8 @@ def mature_cohort_retention(t: Marketplace, min_cohort: int = 50, max_offset: in
     """
     matrix = retention_matrix(t)
     last_month = customer_activity(t).select(F.max("activity_month")).scalar()
-    reach = F.least(months_between_starts(F.col("cohort_month"), last_month), F.lit(max_offset))
-    reached = cohort_sizes(t, min_cohort).where(reach >= 1).select(
+    reach = F.least(months_between_starts(F.col("cohort_month"), F.col("_last_month")), F.lit(max_offset))
+    reached = cohort_sizes(t, min_cohort).withColumn("_last_month", last_month).where(reach >= 1).select(
         "cohort_month", "cohort_customers", F.explode(F.sequence(F.lit(1).cast("long"), reach)).alias("month_number")
     )
     return (

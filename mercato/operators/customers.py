@@ -96,12 +96,14 @@ def customer_share_by_state(t: Marketplace, repeat_at: int = 2) -> DataFrame:
     freq = customer_frequency(t)
     people = freq.select(F.count(F.lit(1))).scalar()
     repeaters = freq.select(F.count_if(F.col("frequency") >= repeat_at)).scalar()
-    return _state_repeat_counts(t, repeat_at).select(
+    # Scalars are attached once as columns; the rounding formula then reads the
+    # column instead of repeating the subquery in each of its terms.
+    return _state_repeat_counts(t, repeat_at).withColumns({"_people": people, "_repeaters": repeaters}).select(
         "customer_state",
         "total_customers",
-        pct(F.col("total_customers"), people, 2).alias("customer_share_pct"),
+        pct(F.col("total_customers"), F.col("_people"), 2).alias("customer_share_pct"),
         pct(F.col("repeat_customers"), F.col("total_customers"), 2).alias("repeat_rate_pct"),
-        pct(repeaters, people, 2).alias("platform_repeat_rate_pct"),
+        pct(F.col("_repeaters"), F.col("_people"), 2).alias("platform_repeat_rate_pct"),
     )
 
 
@@ -171,11 +173,17 @@ def rfm_grade_summary(t: Marketplace) -> DataFrame:
     """People, share of people, total spend and mean frequency per customer grade."""
     seg = rfm_segments(t)
     people = seg.select(F.count(F.lit(1))).scalar()
-    return seg.groupBy("customer_grade").agg(
+    grades = seg.groupBy("customer_grade").agg(
         F.count(F.lit(1)).alias("customers"),
-        pct(F.count(F.lit(1)), people, 2).alias("customer_pct"),
         F.sum("monetary_value").cast("decimal(38,2)").alias("total_monetary"),
-        rounded_ratio(F.sum("frequency"), F.count(F.lit(1)), 2, factor=1).alias("avg_frequency"),
+        F.sum("frequency").alias("_frequency_sum"),
+    )
+    return grades.withColumn("_people", people).select(
+        "customer_grade",
+        "customers",
+        pct(F.col("customers"), F.col("_people"), 2).alias("customer_pct"),
+        "total_monetary",
+        rounded_ratio(F.col("_frequency_sum"), F.col("customers"), 2, factor=1).alias("avg_frequency"),
     )
 
 
@@ -228,12 +236,9 @@ def second_purchase_gap(t: Marketplace) -> DataFrame:
     names = t.purchases.sparkSession.createDataFrame([(b[0], i) for i, b in enumerate(GAP_BUCKETS)], "gap_bucket string, pos int")
     return (
         names.join(counted, "gap_bucket", "left")
+        .withColumns({"customers": F.coalesce("customers", F.lit(0)), "_people": people})
         .orderBy("pos")
-        .select(
-            "gap_bucket",
-            F.coalesce("customers", F.lit(0)).alias("customers"),
-            pct(F.coalesce("customers", F.lit(0)), people, 2).alias("customer_pct"),
-        )
+        .select("gap_bucket", "customers", pct(F.col("customers"), F.col("_people"), 2).alias("customer_pct"))
     )
 
 

@@ -63,7 +63,7 @@ def seller_performance(t: Marketplace, min_orders: int = 10) -> DataFrame:
     """
     kept = seller_base(t).where(F.col("canceled_orders") + F.col("active_orders") >= min_orders)
     total = kept.select(F.sum("total_sells")).scalar()
-    ranked = descending_running_total(kept, "total_sells", "seller_id", "cumulative_revenue")
+    ranked = descending_running_total(kept, "total_sells", "seller_id", "cumulative_revenue").withColumn("_total", total)
     return ranked.select(
         "seller_id",
         "canceled_orders",
@@ -73,7 +73,7 @@ def seller_performance(t: Marketplace, min_orders: int = 10) -> DataFrame:
         ),
         "total_sells",
         "cumulative_revenue",
-        pct(cents(F.col("total_sells")), cents(total), 2).alias("market_share_pct"),
+        pct(cents(F.col("total_sells")), cents(F.col("_total")), 2).alias("market_share_pct"),
         "avg_product_price",
     ).orderBy(F.col("total_sells").desc(), "seller_id")
 
@@ -92,11 +92,11 @@ def seller_concentration(t: Marketplace) -> DataFrame:
         F.sum(cents(F.col("total_sells")) * cents(F.col("total_sells"))).alias("squares"),
     )
     t_cents = cents(F.col("total_sales"))
-    return totals.select(
+    return totals.withColumn("_top10", top10).select(
         "sellers",
         "total_sales",
         pct(cents(F.col("top1")), t_cents, 2).alias("top1_share_pct"),
-        pct(cents(top10), t_cents, 2).alias("top10_share_pct"),
+        pct(cents(F.col("_top10")), t_cents, 2).alias("top10_share_pct"),
         rounded_ratio(F.col("squares"), t_cents * t_cents, 2, factor=10000).alias("hhi"),
     )
 

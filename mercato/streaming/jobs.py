@@ -8,8 +8,8 @@ resumes from its last committed micro-batch.
 Results are written through ``foreachBatch`` in update mode: every
 micro-batch publishes the keys it changed as its own folder
 ``batch_id=<n>`` (whole or not at all, see :mod:`mercato.plans.publish`).
-A replayed micro-batch finds its folder published and writes nothing, so
-nothing is counted twice. The current value of a key is its row in the
+A replayed micro-batch finds its folder published and only re-runs (to
+commit its state) without writing, so nothing is counted twice. The current value of a key is its row in the
 highest published batch; :func:`latest` reads it back.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.exact import pct
 from mercato.functions.time import month_start
-from mercato.plans.publish import publish
+from mercato.plans.publish import exists, publish
 from mercato.sources.schemas import BUYERS, PURCHASE_UNITS, PURCHASES
 from mercato.sources.tables import DELIVERED
 
@@ -48,7 +48,13 @@ def _run(query_df: DataFrame, checkpoint: str, output: str, mode: str, available
     """Start a micro-batch query that publishes each batch's changed rows under ``output``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, f"{output.rstrip('/')}/batch_id={batch_id}", f"{output.rstrip('/')}/_attempts")
+        path = f"{output.rstrip('/')}/batch_id={batch_id}"
+        if exists(batch.sparkSession, path):
+            # A replay: the output is already published, but the batch must still
+            # run so the stateful operators commit this version of their state.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            publish(batch, path, f"{output.rstrip('/')}/_attempts")
 
     writer = query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
