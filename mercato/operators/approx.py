@@ -1,9 +1,12 @@
 """Approximate aggregates for very large inputs, with stated error bounds.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a relative
-standard deviation of 0.5%, so the 2% bound sits four deviations out; the
-sketches merge map-side, so neither repeated rows nor input order changes the
-estimate. Quantiles use Spark's mergeable quantile summaries with rank error
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache
+DataSketches) with 2^16 buckets: a relative standard error of about 0.4%, so
+the 2% bound sits five errors out. Each sketch is one binary buffer that is
+merged map-side, so cost per row stays constant, and neither repeated rows nor
+input order moves the estimate beyond that error. (``approx_count_distinct``
+keeps every register as its own buffer field, which makes each row's update
+cost grow with the precision.) Quantiles use Spark's mergeable quantile summaries with rank error
 at most n / 10000.
 """
 
@@ -15,15 +18,19 @@ from pyspark.sql import functions as F
 from mercato.functions.time import calendar_days
 from mercato.sources.tables import DELIVERED, Marketplace, purchase_month
 
-DISTINCT_RSD = 0.005
+SKETCH_LG_K = 16
 QUANTILE_ACCURACY = 10000
 
 
+def _distinct(col: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("long")
+
+
 def approx_identity_cardinality(t: Marketplace) -> DataFrame:
     """Estimated distinct per-order customer ids and distinct people over all buyers rows."""
     return t.buyers.agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("long").alias("unique_order_customer_ids"),
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).cast("long").alias("unique_real_customers"),
+        _distinct("customer_id").alias("unique_order_customer_ids"),
+        _distinct("customer_unique_id").alias("unique_real_customers"),
     )
 
 
@@ -31,7 +38,7 @@ def approx_monthly_buyers(t: Marketplace) -> DataFrame:
     """Estimated distinct people ordering (any status) per purchase month."""
     orders = t.with_person(t.orders("customer_id", "order_purchase_timestamp"))
     return orders.groupBy(purchase_month().alias("month")).agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).cast("long").alias("buyers")
+        _distinct("customer_unique_id").alias("buyers")
     )
 
 

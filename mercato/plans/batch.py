@@ -68,14 +68,16 @@ def validate_inputs(spark: SparkSession, paths: dict[str, str], t: Marketplace)
         raise InputError("; ".join(problems))
     for name, keys in KEYS.items():
         df = getattr(t, name)
+        # One pass per table: distinct structs compare NULL fields as equal, so
+        # they count distinct whole rows and distinct keys exactly.
         stats = df.agg(
             F.count_if(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])).alias("null_keys"),
-            F.count_distinct(*keys).alias("keys"),
+            F.count_distinct(F.struct(*keys)).alias("keys"),
+            F.count_distinct(F.struct(*df.columns)).alias("rows"),
         ).first()
-        rows = df.distinct().select(F.count(F.lit(1))).first()[0]
         if stats["null_keys"]:
             problems.append(f"{name} has {stats['null_keys']} rows with a NULL key")
-        if rows != stats["keys"]:
+        if stats["rows"] != stats["keys"]:
             problems.append(f"{name} has rows that share a key but differ")
     if problems:
         raise InputError("; ".join(problems))
@@ -99,8 +101,8 @@ def run_report_batch(spark: SparkSession, raw_folder: str, output_folder: str) -
     counts = []
     for name, report in REPORTS.items():
         path = f"{out}/reports/{name}"
-        publish(report(clean), path, attempts)
-        counts.append((name, spark.read.parquet(path).count()))
+        written = publish(report(clean), path, attempts)
+        counts.append((name, spark.read.parquet(path).count() if written is None else written))
     manifest = spark.createDataFrame(counts, "report string, row_count bigint").coalesce(1)
     publish(manifest, manifest_path, attempts)
     return spark.read.parquet(manifest_path)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -26,17 +27,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def publish(df: DataFrame, path: str, attempts: str) -> bool:
+def publish(df: DataFrame, path: str, attempts: str) -> int | None:
     """Write ``df`` as Parquet at ``path`` unless it is already published there.
 
-    Returns True when this call published it. ``attempts`` is a folder for
-    in-progress writes on the same file system as ``path``.
+    Returns the number of rows written, counted while writing, or None when
+    the folder was already published. ``attempts`` is a folder for in-progress
+    writes on the same file system as ``path``.
     """
     spark = df.sparkSession
     if exists(spark, path):
-        return False
+        return None
     attempt = f"{attempts.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.parquet(attempt)
+    rows = Observation("published_rows")
+    df.observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(attempt)
     fs, target = _filesystem(spark, path)
     parent = target.getParent()
     if parent is not None and not fs.exists(parent):
@@ -44,6 +47,6 @@ def publish(df: DataFrame, path: str, attempts: str) -> bool:
     _, source = _filesystem(spark, attempt)
     if not fs.rename(source, target):
         if exists(spark, path):
-            return False
+            return None
         raise RuntimeError(f"could not publish {attempt} to {path}")
-    return True
+    return int(rows.get["rows"])
