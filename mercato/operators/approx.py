@@ -77,4 +77,6 @@ def approx_top_products(t: Marketplace, share: float = 0.001, epsilon: float = 0
     units = t.purchase_units.select("product_id")
     total = units.select(F.count(F.lit(1))).scalar()
     counts = units.groupBy("product_id").agg(F.count(F.lit(1)).alias("units_estimate"))
-    return counts.where(F.col("units_estimate") >= total * F.lit(share))
+    # Exact threshold: the share as a decimal literal times the row count.
+    threshold = total.cast("decimal(38,0)") * F.lit(str(share)).cast("decimal(20,10)")
+    return counts.withColumn("_threshold", threshold).where(F.col("units_estimate") >= F.col("_threshold")).drop("_threshold")

@@ -123,3 +123,72 @@ def new_vs_returning_revenue(t: Marketplace) -> DataFrame:
         )
         .orderBy("month")
     )
+
+
+# ---- growth by segment -------------------------------------------------------
+
+
+def _segment_growth(t: Marketplace, revenue_rows: DataFrame, segment: str) -> DataFrame:
+    # ``revenue_rows``: (segment, month, order_id, revenue) for delivered units.
+    # Each segment is expanded over the delivered calendar by a generator (no
+    # join grid), then its months are lagged inside a partition per segment,
+    # whose size is the number of calendar months.
+    sums = (
+        revenue_rows.groupBy(segment, "month", "order_id")
+        .agg(F.sum("revenue").alias("revenue"))
+        .groupBy(segment, "month")
+        .agg(F.count(F.lit(1)).alias("order_count"), F.sum("revenue").alias("revenue"))
+    )
+    bounds = t.purchases.where(F.lower("order_status") == DELIVERED).agg(
+        month_start(F.min("order_purchase_timestamp")).alias("lo"),
+        month_start(F.max("order_purchase_timestamp")).alias("hi"),
+    )
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    calendar = (
+        sums.select(segment)
+        .distinct()
+        .withColumns({"_lo": lo, "_hi": hi})
+        .select(segment, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    )
+    s = sums.withColumnRenamed(segment, "_segment").withColumnRenamed("month", "_month")
+    filled = calendar.join(
+        s, calendar[segment].eqNullSafe(s["_segment"]) & (calendar["month"] == s["_month"]), "left"
+    ).select(
+        segment,
+        "month",
+        F.coalesce("order_count", F.lit(0)).cast("long").alias("order_count"),
+        F.coalesce("revenue", _zero()).cast(MONEY).alias("revenue"),
+    )
+    by_month = Window.partitionBy(segment).orderBy("month")
+    return filled.withColumn("prev_month_revenue", F.lag("revenue").over(by_month)).withColumn(
+        "mom_growth_pct", _growth("revenue", "prev_month_revenue")
+    )
+
+
+def category_revenue_growth(t: Marketplace) -> DataFrame:
+    """Month-over-month delivered revenue per product category on the delivered calendar.
+
+    Shows which categories drive or drag growth. A unit adds price + freight
+    to its product's category (NULL category is a group); an order spanning
+    two categories counts in both; months without sales are 0.
+    """
+    rows = (
+        t.delivered_orders("order_purchase_timestamp")
+        .join(t.purchase_units.select("order_id", "product_id", (F.col("price") + F.col("freight_value")).alias("revenue")), "order_id")
+        .join(t.catalog.select("product_id", "product_category_name"), "product_id")
+        .select("product_category_name", purchase_month().alias("month"), "order_id", "revenue")
+    )
+    return _segment_growth(t, rows, "product_category_name")
+
+
+def state_revenue_growth(t: Marketplace) -> DataFrame:
+    """Month-over-month delivered revenue per customer region on the delivered calendar.
+
+    Separates regional saturation from platform-wide decline. The region is the
+    order's customer record's state; orders without a record are left out.
+    """
+    orders = t.delivered_orders("customer_id", "order_purchase_timestamp").join(t.unit_totals(), "order_id")
+    rows = orders.join(t.customers("customer_state"), "customer_id").select(
+        "customer_state", purchase_month().alias("month"), "order_id", "revenue"
+    )
+    return _segment_growth(t, rows, "customer_state")

@@ -66,3 +66,36 @@ SELECT spine.month,
        CAST(coalesce(sum(rev) FILTER (WHERE kind = 'u'), 0) AS DECIMAL(38,2)) AS unattributed_revenue
 FROM spine LEFT JOIN x USING (month) GROUP BY 1 ORDER BY 1
 """
+
+
+def _segment_growth_sql(rows_cte: str, segment: str) -> str:
+    return f"""{_revenue_ctes()},
+seg_rows AS ({rows_cte}),
+sums AS (
+  SELECT {segment}, month, count(DISTINCT order_id) AS order_count, sum(revenue) AS revenue
+  FROM seg_rows GROUP BY 1, 2),
+segs AS (SELECT DISTINCT {segment} FROM sums),
+filled AS (
+  SELECT segs.{segment}, spine.month, CAST(coalesce(s.order_count, 0) AS BIGINT) AS order_count,
+         CAST(coalesce(s.revenue, 0) AS DECIMAL(38,2)) AS revenue
+  FROM segs CROSS JOIN spine
+  LEFT JOIN sums s ON s.{segment} IS NOT DISTINCT FROM segs.{segment} AND s.month = spine.month),
+g AS (SELECT *, lag(revenue) OVER (PARTITION BY {segment} ORDER BY month) AS prev_month_revenue FROM filled)
+SELECT {segment}, month, order_count, revenue, prev_month_revenue,
+       {ratio(cents('revenue - prev_month_revenue'), cents('prev_month_revenue'), 1)} AS mom_growth_pct
+FROM g
+"""
+
+
+CATEGORY_REVENUE_GROWTH_SQL = _segment_growth_sql(
+    f"""SELECT c.product_category_name, {month_of('d.' + TS)} AS month, d.order_id, u.price + u.freight_value AS revenue
+      FROM delivered d JOIN purchase_units u ON u.order_id = d.order_id JOIN catalog c ON c.product_id = u.product_id""",
+    "product_category_name",
+)
+
+STATE_REVENUE_GROWTH_SQL = _segment_growth_sql(
+    f"""SELECT b.customer_state, {month_of('d.' + TS)} AS month, d.order_id, u.price + u.freight_value AS revenue
+      FROM delivered d JOIN clean_buyers b ON b.customer_id = d.customer_id
+      JOIN purchase_units u ON u.order_id = d.order_id""",
+    "customer_state",
+)

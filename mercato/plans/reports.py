@@ -379,3 +379,13 @@ def rfm_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     from mercato.operators import segments
 
     return segments.rfm_kmeans_segments(_t(spark, folder))
+
+
+def category_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month delivered revenue per product category."""
+    return revenue.category_revenue_growth(_t(spark, folder))
+
+
+def state_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month delivered revenue per customer region."""
+    return revenue.state_revenue_growth(_t(spark, folder))
