@@ -9,7 +9,7 @@ aggregated map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.exact import cents, pct, rounded_ratio
@@ -158,3 +158,36 @@ def delivery_sla_by_state(t: Marketplace, min_orders: int = 30) -> DataFrame:
             pct(F.col("canceled"), F.col("total_orders"), 2).alias("cancellation_rate_pct"),
         )
     )
+
+
+def delivery_promise_slack(t: Marketplace) -> DataFrame:
+    """Per customer region: delivered orders by days of slack between promise and arrival.
+
+    Slack is calendar days from the arrival date to the promised date, so a
+    positive value arrived early, 0 on the day and a negative value late. It
+    shows how far promises miss, beyond the late/not-late share: a region can
+    be rarely late but promise weeks too much. Orders count once; those
+    without an arrival date or a customer record are left out. ``share_pct``
+    is the bucket's share of the region's counted orders.
+
+    The histogram has one row per distinct slack value, bounded by the spread
+    of promises, so the per-region share runs over a handful of rows.
+    """
+    orders = t.delivered_orders("customer_id", "order_delivered_customer_date", "order_estimated_delivery_date").where(
+        F.col("order_delivered_customer_date").isNotNull()
+    )
+    buckets = (
+        orders.join(t.customers("customer_state"), "customer_id")
+        .select(
+            "customer_state",
+            calendar_days(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")).alias(
+                "slack_days"
+            ),
+        )
+        .groupBy("customer_state", "slack_days")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    state_total = F.sum("orders").over(Window.partitionBy("customer_state"))
+    return buckets.select(
+        "customer_state", "slack_days", "orders", pct(F.col("orders"), state_total, 2).alias("share_pct")
+    )

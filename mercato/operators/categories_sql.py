@@ -80,3 +80,17 @@ SELECT customer_state, CAST(total_orders AS BIGINT) AS total_orders,
        {ratio('canceled', 'total_orders', 2)} AS cancellation_rate_pct
 FROM a
 """
+
+DELIVERY_PROMISE_SLACK_SQL = f"""
+WITH {clean_ctes()},
+h AS (
+  SELECT b.customer_state,
+         date_diff('day', CAST(o.{ARRIVAL} AS DATE), CAST(o.order_estimated_delivery_date AS DATE)) AS slack_days,
+         count(*) AS orders
+  FROM delivered o JOIN clean_buyers b USING (customer_id)
+  WHERE o.{ARRIVAL} IS NOT NULL
+  GROUP BY 1, 2)
+SELECT customer_state, CAST(slack_days AS BIGINT) AS slack_days, CAST(orders AS BIGINT) AS orders,
+       {ratio('orders', 'sum(orders) OVER (PARTITION BY customer_state)', 2)} AS share_pct
+FROM h
+"""

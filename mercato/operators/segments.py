@@ -2,8 +2,10 @@
 
 Features are standardised with the population mean and deviation (a constant
 feature becomes 0). MLlib's k-means|| seeds the centres; exact Lloyd rounds
-then run until no centre moves, so at the end every centre is the mean of its
-members and every person sits at a nearest centre. Each round assigns with
+then run until no person changes cluster, so at the end every centre is the
+mean of its members and every person sits at a nearest centre. Stopping on
+assignments rather than on equal coordinates keeps the loop finite when
+distributed sums differ in their last bits from round to round. Each round assigns with
 literal centre coordinates inside the projection (no join) and brings back
 k rows of means; the standardised features are checkpointed once to the
 shared folder and reread every round.
@@ -41,6 +43,14 @@ def _distances(centres: list[list[float]]) -> list:
     ]
 
 
+def _nearest(centres: list[list[float]]):
+    """Index of the nearest centre, the lowest index among equally near ones."""
+    if len(centres) == 1:
+        return F.lit(0)
+    dist = _distances(centres)
+    return (F.array_position(F.array(*dist), F.least(*dist)) - 1).cast("int")
+
+
 def rfm_kmeans_segments(t: Marketplace, k: int = 4, seed: int = 11) -> DataFrame:
     """Per person with spend: ``cluster`` (0..k-1) and Euclidean ``distance`` to its centre."""
     from pyspark.ml.clustering import KMeans
@@ -54,27 +64,30 @@ def rfm_kmeans_segments(t: Marketplace, k: int = 4, seed: int = 11) -> DataFrame
     if vectors.limit(1).count() == 0:
         return z.select("customer_unique_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
     model = KMeans(k=k, seed=seed, maxIter=40, featuresCol="features").fit(vectors)
+    previous = None
     centres = [[float(v) for v in c] for c in model.clusterCenters()]
     while True:
-        dist = _distances(centres)
-        nearest = F.array_position(F.array(*dist), F.least(*dist)) - 1 if len(dist) > 1 else F.lit(1) - 1
-        means = (
-            z.select(nearest.cast("int").alias("cluster"), *names)
+        new = _nearest(centres)
+        old = new if previous is None else _nearest(previous)
+        rows = (
+            z.select(new.alias("cluster"), (old != new).cast("long").alias("_moved"), *names)
             .groupBy("cluster")
-            .agg(*[F.avg(n).alias(n) for n in names])
+            .agg(F.sum("_moved").alias("_moved"), *[F.avg(n).alias(n) for n in names])
             .collect()
         )
-        moved = {r["cluster"]: [r[n] for n in names] for r in means}
-        updated = [moved.get(i, centres[i]) for i in range(len(centres))]
-        # A centre that lost every member is dropped; the others keep their order.
-        updated = [c for i, c in enumerate(updated) if i in moved]
-        if updated == centres:
+        means = {r["cluster"]: [r[n] for n in names] for r in rows}
+        moved = sum(r["_moved"] for r in rows)
+        present = sorted(means)
+        if previous is not None and moved == 0 and len(present) == len(centres):
             break
-        centres = updated
+        # A centre that lost every member is dropped. No person was nearest to
+        # it, so restricting both lists to the surviving centres leaves every
+        # assignment as it was, only renumbered.
+        previous = [centres[i] for i in present]
+        centres = [means[i] for i in present]
     dist = _distances(centres)
-    nearest = F.array_position(F.array(*dist), F.least(*dist)) - 1 if len(dist) > 1 else F.lit(1) - 1
     return z.select(
         "customer_unique_id",
-        nearest.cast("int").alias("cluster"),
+        _nearest(centres).alias("cluster"),
         (F.least(*dist) if len(dist) > 1 else dist[0]).alias("distance"),
     )

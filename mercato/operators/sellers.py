@@ -8,13 +8,13 @@ filters sellers, so it is joined after aggregation, on one row per seller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.exact import cents, pct, rounded_ratio
-from mercato.functions.time import calendar_days
+from mercato.functions.time import calendar_days, months_between_starts
 from mercato.operators.running import descending_running_total
-from mercato.sources.tables import CANCELED, DELIVERED, Marketplace
+from mercato.sources.tables import CANCELED, DELIVERED, Marketplace, purchase_month
 
 MONEY = "decimal(38,2)"
 
@@ -138,3 +138,73 @@ def seller_speed_vs_volume(t: Marketplace, min_orders: int = 10) -> DataFrame:
     )
     ok = (F.col("sellers") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
     return stats.select("sellers", F.when(ok, F.col("r")).alias("correlation"))
+
+
+def _seller_months(t: Marketplace, orders: DataFrame) -> DataFrame:
+    # (order, seller) pairs reduced inside the order partitioning, so an order
+    # or a seller with a large share of units is combined map-side.
+    return (
+        t.purchase_units.select("order_id", "seller_id")
+        .join(orders, "order_id")
+        .groupBy("order_id", "seller_id")
+        .agg(*[F.first(c).alias(c) for c in orders.columns if c != "order_id"])
+    )
+
+
+def seller_cohort_retention(t: Marketplace) -> DataFrame:
+    """Sellers still selling n months after their first delivered sale, per first-sale cohort.
+
+    The supply-side twin of customer retention: a seller's cohort is the
+    purchase month of its first delivered order, and it is active at offset n
+    when it has a delivered order n calendar months later. Long form over
+    every cohort and every offset reached; offset 0 is the cohort itself.
+    Each seller's active months are a set bounded by the calendar, gathered
+    with partial aggregation, so a dominant seller never lands whole in a task.
+    """
+    orders = t.delivered_orders("order_purchase_timestamp").select("order_id", purchase_month().alias("month"))
+    per_seller = _seller_months(t, orders).groupBy("seller_id").agg(F.collect_set("month").alias("months"))
+    months = _known_sellers(t, per_seller).select(
+        F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")
+    )
+    counts = months.groupBy(
+        "cohort_month", months_between_starts(F.col("cohort_month"), F.col("month")).alias("month_number")
+    ).agg(F.count(F.lit(1)).alias("active_sellers"))
+    size = F.max(F.when(F.col("month_number") == 0, F.col("active_sellers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month",
+        "month_number",
+        "active_sellers",
+        size.alias("cohort_sellers"),
+    ).withColumn("retention_pct", pct(F.col("active_sellers"), F.col("cohort_sellers"), 2))
+
+
+def cancellation_trend_by_seller(t: Marketplace, min_orders: int = 10) -> DataFrame:
+    """Monthly cancellation rate of each seller with at least ``min_orders`` orders overall.
+
+    Shows whether cancellations concentrate in time (a bad month across
+    sellers) or in sellers (the same few every month). Orders count once per
+    known seller among their units, by purchase month; NULL-status orders are
+    left out, as in :func:`seller_base`. The floor uses the seller's total over
+    all months, taken over its monthly rows (one per month, a bounded window).
+    """
+    orders = t.orders("order_status", "order_purchase_timestamp").where(F.col("order_status").isNotNull()).select(
+        "order_id", "order_status", purchase_month().alias("month")
+    )
+    monthly = _known_sellers(
+        t,
+        _seller_months(t, orders)
+        .groupBy("seller_id", "month")
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("order_status") == CANCELED).alias("canceled_orders")),
+    )
+    total = F.sum("orders").over(Window.partitionBy("seller_id"))
+    return (
+        monthly.withColumn("_total", total)
+        .where(F.col("_total") >= min_orders)
+        .select(
+            "seller_id",
+            "month",
+            "orders",
+            "canceled_orders",
+            pct(F.col("canceled_orders"), F.col("orders"), 2).alias("cancellation_rate_pct"),
+        )
+    )

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the seller reports in :mod:`mercato.operators.sellers`."""
 
-from mercato.operators.sql_common import ARRIVAL, TS, cents, clean_ctes, ratio
+from mercato.operators.sql_common import ARRIVAL, TS, cents, clean_ctes, month_of, ratio
 
 _BASE = f"""
 WITH {clean_ctes()},
@@ -69,3 +69,34 @@ SELECT CAST(count(*) AS BIGINT) AS sellers,
             THEN corr(avg_delivery_days, CAST(delivered_orders AS DOUBLE)) END AS correlation
 FROM k
 """
+
+SELLER_COHORT_RETENTION_SQL = f"""
+WITH {clean_ctes()},
+act AS (
+  SELECT DISTINCT u.seller_id, {month_of('d.' + TS)} AS month
+  FROM purchase_units u JOIN delivered d ON d.order_id = u.order_id JOIN merchants m ON m.seller_id = u.seller_id),
+coh AS (SELECT seller_id, min(month) AS cohort_month FROM act GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_sellers FROM coh GROUP BY 1),
+c AS (
+  SELECT coh.cohort_month, date_diff('month', coh.cohort_month, act.month) AS month_number, count(*) AS active_sellers
+  FROM act JOIN coh USING (seller_id) GROUP BY 1, 2)
+SELECT c.cohort_month, CAST(c.month_number AS BIGINT) AS month_number, CAST(c.active_sellers AS BIGINT) AS active_sellers,
+       CAST(s.cohort_sellers AS BIGINT) AS cohort_sellers,
+       {ratio('c.active_sellers', 's.cohort_sellers', 2)} AS retention_pct
+FROM c JOIN sizes s USING (cohort_month)
+"""
+
+CANCELLATION_TREND_BY_SELLER_SQL = f"""
+WITH {clean_ctes()},
+x AS (
+  SELECT DISTINCT u.seller_id, o.order_id, o.order_status, {month_of('o.' + TS)} AS month
+  FROM purchase_units u JOIN clean_orders o ON o.order_id = u.order_id JOIN merchants m ON m.seller_id = u.seller_id
+  WHERE o.order_status IS NOT NULL),
+a AS (
+  SELECT seller_id, month, count(*) AS orders, count(*) FILTER (WHERE order_status = 'canceled') AS canceled_orders
+  FROM x GROUP BY 1, 2),
+k AS (SELECT seller_id FROM x GROUP BY 1 HAVING count(*) >= 10)
+SELECT a.seller_id, a.month, CAST(a.orders AS BIGINT) AS orders, CAST(a.canceled_orders AS BIGINT) AS canceled_orders,
+       {ratio('a.canceled_orders', 'a.orders', 2)} AS cancellation_rate_pct
+FROM a JOIN k USING (seller_id)
+"""

@@ -389,3 +389,18 @@ def category_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
 def state_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Month-over-month delivered revenue per customer region."""
     return revenue.state_revenue_growth(_t(spark, folder))
+
+
+def delivery_promise_slack(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders per region by days between arrival and the promised date."""
+    return categories.delivery_promise_slack(_t(spark, folder))
+
+
+def seller_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers still selling n months after their first delivered sale."""
+    return sellers.seller_cohort_retention(_t(spark, folder))
+
+
+def cancellation_trend_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cancellation rate of sellers with at least ten orders."""
+    return sellers.cancellation_trend_by_seller(_t(spark, folder))
