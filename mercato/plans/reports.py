@@ -404,3 +404,10 @@ def seller_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def cancellation_trend_by_seller(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cancellation rate of sellers with at least ten orders."""
     return sellers.cancellation_trend_by_seller(_t(spark, folder))
+
+
+def delivery_days_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted delivery days for delivered orders of the three months before the last one."""
+    from mercato.operators import models
+
+    return models.delivery_days_model(_t(spark, folder))
