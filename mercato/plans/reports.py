@@ -411,3 +411,10 @@ def delivery_days_model(spark: SparkSession, folder: str) -> DataFrame:
     from mercato.operators import models
 
     return models.delivery_days_model(_t(spark, folder))
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal orders forecast per category for the three months after the analysis window."""
+    from mercato.operators import forecast
+
+    return forecast.category_demand_forecast(_t(spark, folder))
