@@ -418,3 +418,10 @@ def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from mercato.operators import forecast
 
     return forecast.category_demand_forecast(_t(spark, folder))
+
+
+def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of cancellation for every open order, learnt from closed orders."""
+    from mercato.operators import risk
+
+    return risk.cancellation_risk_model(_t(spark, folder))
