@@ -425,3 +425,10 @@ def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     from mercato.operators import risk
 
     return risk.cancellation_risk_model(_t(spark, folder))
+
+
+def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of a second delivered order for every one-time buyer."""
+    from mercato.operators import repeat
+
+    return repeat.repeat_purchase_model(_t(spark, folder))
