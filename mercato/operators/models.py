@@ -143,9 +143,9 @@ def fit_region_medians(train: DataFrame, min_orders: int = 30) -> Callable[[Data
 
 def fit_boosted_trees(
     train: DataFrame,
-    max_iter: int = 40,
+    max_iter: int = 20,
     max_depth: int = 4,
-    step_size: float = 0.1,
+    step_size: float = 0.2,
     smoothing: float = 20.0,
     seed: int = 7,
 ) -> Callable[[DataFrame], DataFrame]:
