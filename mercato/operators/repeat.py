@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.linear import logistic_probability
 from mercato.functions.time import calendar_days
 from mercato.operators.customers import recency_anchor
 from mercato.sources.tables import Marketplace
@@ -105,7 +106,6 @@ def repeat_purchase_model(
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     anchor = recency_anchor(t).scalar()
     window = F.make_dt_interval(F.lit(window_days))
@@ -133,9 +133,8 @@ def repeat_purchase_model(
         rates = [F.coalesce(c, F.lit(prior)).alias(c) for c in ("region_rate", "category_rate")]
         # an order without arrival date counts as neither slow nor late
         rest = [F.coalesce(c, F.lit(0.0)).alias(c) for c in FEATURES[2:]]
-        return assembler.transform(out.select("customer_unique_id", "first_order_id", "first_purchase", "state", "category", "label", *rates, *rest))
+        return out.select("customer_unique_id", "first_order_id", "first_purchase", "state", "category", "label", *rates, *rest)
 
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param).fit(encode(train))
-    scored = model.transform(encode(single))
-    return scored.select(*shown, vector_to_array("probability")[1].alias("repeat_probability"))
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param).fit(assembler.transform(encode(train)))
+    return encode(single).select(*shown, logistic_probability(model, FEATURES).alias("repeat_probability"))

@@ -19,7 +19,7 @@ Rates come from grouped counts, joined back to unit rows and reduced to the
 order with a maximum, so a seller with a third of all units is one hot key in
 two aggregations with map-side combining and one join that adaptive execution
 splits. A Spark ML logistic regression over standardised features turns them
-into a probability.
+into a probability, applied as a column expression from its coefficients.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.linear import logistic_probability
 from mercato.sources.tables import Marketplace
 
 FAILED = ("canceled", "unavailable")
@@ -99,7 +100,6 @@ def cancellation_risk_model(t: Marketplace, smoothing: float = 20.0, reg_param:
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     features = order_risk_features(t, smoothing).checkpoint()
     closed = features.where(F.col("failed").isNotNull())
@@ -113,5 +113,4 @@ def cancellation_risk_model(t: Marketplace, smoothing: float = 20.0, reg_param:
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, standardization=True).fit(
         assembler.transform(closed.withColumn("label", F.col("failed").cast("double")))
     )
-    scored = model.transform(assembler.transform(open_orders))
-    return scored.select(*shown, vector_to_array("probability")[1].alias("cancellation_risk"))
+    return open_orders.select(*shown, logistic_probability(model, FEATURES).alias("cancellation_risk"))
