@@ -432,3 +432,10 @@ def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     from mercato.operators import repeat
 
     return repeat.repeat_purchase_model(_t(spark, folder))
+
+
+def category_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The category forecast made three months before the last complete month, beside the actual orders."""
+    from mercato.operators import forecast
+
+    return forecast.category_forecast_backtest(_t(spark, folder))
