@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import exact_dedup, line_dedup, near_dedup, packing, token_files
+from mercato.llm import exact_dedup, language_id, line_dedup, line_quality, near_dedup, packing, personal_data, subword_sampling, token_files, url_filter
 from mercato.session import scratch_folder
 
+#: Sites that are in or out whatever their URLs say.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -28,6 +31,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(_documents(spark, folder))
 
 
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep, from site rules and from the words of their URLs."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.fit_url_model(pages))
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as binary token files in doc_id order and index what they hold."""
     files = scratch_folder(spark, "token-files")
@@ -45,6 +54,39 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_documents(spark, folder), _word_tokenizer(), end_id=0, size=2048)
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document, and whether enough of it is content."""
+    docs = _documents(spark, folder)
+    model = line_quality.fit_line_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return line_quality.judge_documents(docs, model)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data and secrets in every document."""
+    return personal_data.find_personal_data(_documents(spark, folder))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Three different subword segmentations of each document, with a checksum of their ids and their weights."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    drawn = subword_sampling.sample_segmentations(_documents(spark, folder), model, k=3)
+    n_pieces = (F.octet_length("ids") / 4).cast("long")
+    return drawn.select("doc_id", "sample", n_pieces.alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "log_prob", "perturbed", "log_inclusion")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from training language models, a quarter of all."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learnt from the three quarters that are not held out."""
+    docs = _documents(spark, folder)
+    network = language_id.fit_language_model(docs.where(~held_out(F.col("doc_id"))))
+    found = language_id.identify_languages(docs, network)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
 def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Digest of each document after lines found in ten or more documents are dropped."""
     clean = line_dedup.drop_repeated_lines(_documents(spark, folder), min_docs=10, min_characters=1)
