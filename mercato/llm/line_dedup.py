@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from mercato.llm.tables import BROADCAST_ROWS, written
 
-#: Size of each filter. Two bits are set for each line, so up to about ten
+#: Usual size of each filter. Two bits are set for each line, so up to about ten
 #: million distinct lines few are suspected wrongly; beyond that more lines
 #: are counted exactly, and the result stays the same.
 FILTER_BITS = 1 << 26
-PIECE_BITS = 1 << 20
+#: Filters are merged in this many pieces.
+PIECES = 64
 
 
 def line_digests(text: str | None, min_characters: int) -> list[bytes | None]:
@@ -38,25 +39,26 @@ def line_digests(text: str | None, min_characters: int) -> list[bytes | None]:
     return [xxhash.xxh3_128_digest(k) if k and ok else None for k, ok in zip(keys, long_enough)]
 
 
-def _bits(digests: list[bytes]) -> np.ndarray:
+def _places(digests: list[bytes], filter_bits: int) -> np.ndarray:
     """The two filter positions of each digest, one row each."""
-    return (np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    return (np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2) & np.uint64(filter_bits - 1)).astype(np.int64)
 
 
-def _seen_twice(docs: DataFrame, min_characters: int) -> np.ndarray:
+def _seen_twice(docs: DataFrame, min_characters: int, filter_bits: int) -> np.ndarray:
     """The twice-filter of the whole corpus, as packed bits of a fixed size."""
+    piece_bits = filter_bits // PIECES
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(FILTER_BITS, bool), np.zeros(FILTER_BITS, bool)
+        once, twice = np.zeros(filter_bits, bool), np.zeros(filter_bits, bool)
         for batch in batches:
             for text in batch["text"].to_pylist():
                 if digests := list({d for d in line_digests(text, min_characters) if d}):
-                    bits = _bits(digests)
+                    bits = _places(digests, filter_bits)
                     twice[bits[once[bits].all(axis=1)]] = True
                     once[bits] = True
-        for piece, at in enumerate(range(0, FILTER_BITS, PIECE_BITS)):
-            if once[at : at + PIECE_BITS].any():
-                packed = [zlib.compress(np.packbits(x[at : at + PIECE_BITS]).tobytes(), 1) for x in (once, twice)]
+        for piece, at in enumerate(range(0, filter_bits, piece_bits)):
+            if once[at : at + piece_bits].any():
+                packed = [zlib.compress(np.packbits(x[at : at + piece_bits]).tobytes(), 1) for x in (once, twice)]
                 yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), *(pa.array([p]) for p in packed)], names=["piece", "once", "twice"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,20 +81,20 @@ def _seen_twice(docs: DataFrame, min_characters: int) -> np.ndarray:
 
     filled = docs.select("text").mapInArrow(fill, "piece int, once binary, twice binary")
     merged = filled.repartition("piece").sortWithinPartitions("piece").mapInArrow(merge, "piece int, twice binary")
-    found = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in merged.collect():  # FILTER_BITS in total
-        at = row.piece * PIECE_BITS // 8
-        found[at : at + PIECE_BITS // 8] = np.frombuffer(zlib.decompress(row.twice), np.uint8)
+    found = np.zeros(filter_bits // 8, np.uint8)
+    for row in merged.collect():  # filter_bits in total
+        at = row.piece * piece_bits // 8
+        found[at : at + piece_bits // 8] = np.frombuffer(zlib.decompress(row.twice), np.uint8)
     return found
 
 
-def repeated_lines(docs: DataFrame, min_docs: int, min_characters: int = 1) -> tuple[DataFrame, DataFrame]:
+def repeated_lines(docs: DataFrame, min_docs: int, min_characters: int = 1, filter_bits: int = FILTER_BITS) -> tuple[DataFrame, DataFrame]:
     """Lines in at least ``min_docs`` documents, and the suspected repeats of each document.
 
     The first table has digest, documents and first_doc, the smallest doc_id
     with the line; the second has doc_id and digest.
     """
-    twice = docs.sparkSession.sparkContext.broadcast(_seen_twice(docs, min_characters))
+    twice = docs.sparkSession.sparkContext.broadcast(_seen_twice(docs, min_characters, filter_bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = twice.value
@@ -100,7 +102,7 @@ def repeated_lines(docs: DataFrame, min_docs: int, min_characters: int = 1) -> t
             ids, found = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 if digests := list({d for d in line_digests(text, min_characters) if d}):
-                    bits = _bits(digests)
+                    bits = _places(digests, filter_bits)
                     hits = ((seen[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8)) & 1).all(axis=1)
                     own = [digests[k] for k in np.flatnonzero(hits)]
                     found += own
@@ -115,7 +117,9 @@ def repeated_lines(docs: DataFrame, min_docs: int, min_characters: int = 1) -> t
     return written(counts.where(F.col("documents") >= min_docs), "repeated-lines"), suspected
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_characters: int = 1, keep_first: bool = False) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_docs: int = 10, min_characters: int = 1, keep_first: bool = False, filter_bits: int = FILTER_BITS
+) -> DataFrame:
     """Drop every line whose key occurs in at least ``min_docs`` documents.
 
     ``docs`` needs doc_id and text and keeps its other columns; ``n_lines``
@@ -123,9 +127,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_characters: int
     than ``min_characters`` code points, blank lines among them, always stay.
     With ``keep_first``, the document with the smallest doc_id keeps the line.
     A null text counts as empty, which is one blank line. Rows that repeat a
-    doc_id count as documents of their own.
+    doc_id count as documents of their own. ``filter_bits`` is a power of two
+    from 512 up; it decides how many lines are counted exactly, not the result.
     """
-    repeated, suspected = repeated_lines(docs, min_docs, min_characters)
+    repeated, suspected = repeated_lines(docs, min_docs, min_characters, filter_bits)
     number = repeated.count()
     known = None
     docs = docs.drop("n_lines", "n_dropped")

@@ -137,8 +137,13 @@ class Vocabulary:
         counts = real.sum(2)[inside]
         log = np.minimum(scores[real], 0).astype(np.float64)
         node = np.repeat(np.arange(len(counts)), counts)
-        sums = np.cumsum(np.exp(log))
         last = np.cumsum(counts) - 1
+        if len(log):  # near 1, a probability is known best from what the node's other edges leave
+            likely = np.flatnonzero(log > -0.5)
+            rare = np.exp(log)
+            rare[likely] = 0
+            log[likely] = np.log1p(-np.add.reduceat(rare, last - counts + 1)[node[likely]])
+        sums = np.cumsum(np.exp(log))
         sums -= np.append(0, sums[last[:-1]])[node]
         sums[last] = np.inf  # the last way takes what rounding leaves
         return counts, node, (reach - np.nonzero(real)[2]).astype(np.int32), pieces[real], log, sums
