@@ -179,10 +179,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     pairs = open_bands(links).where("near <> pivot_near").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     links = links.union(written(_confirmed(estimated(pairs), sets, percent), "links-to-pivots"))
 
-    rest = open_bands(links).join(sketches, "node").drop("pivot", "pivot_near")
+    rest = open_bands(links)
+    in_all = rest.groupBy("node").agg(F.collect_list("band").alias("bands"))  # at most BANDS
+    rest = rest.select("node", "band", "near").join(in_all, "node").join(sketches, "node")
     left, right = (other(rest, x).withColumnRenamed(f"{x}_band", "band") for x in "ab")
-    pairs = left.join(right, "band").where((F.col("a") < F.col("b")) & (F.col("a_near") != F.col("b_near")) & alike("a", "b"))
-    among = _confirmed(written(pairs.select("a", "b").distinct(), "candidate-pairs"), sets, percent)
+    apart = (F.col("a") < F.col("b")) & (F.col("a_near") != F.col("b_near")) & alike("a", "b")
+    first_shared = F.array_min(F.array_intersect("a_bands", "b_bands"))  # a pair is named by one of its bands only
+    pairs = left.join(right, "band").where(apart & (first_shared == F.col("band")))
+    among = _confirmed(written(pairs.select("a", "b"), "candidate-pairs"), sets, percent)
 
     groups = components(links.union(among))
     labelled = nodes.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
