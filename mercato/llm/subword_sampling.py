@@ -31,7 +31,7 @@ SPACE = "▁"
 BATCH_CHARACTERS = 3_000_000
 _WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_FILTER = np.uint64(64 - 21)
+_SLOT = np.uint64(64 - 21)
 _NODES = 300_000
 #: Ranks start here, which keeps the most common pieces from taking all.
 _FIRST_RANK = 10
@@ -71,21 +71,21 @@ class Vocabulary:
         if len(self.bytes) < 256 or any(SPACE in p.lstrip(SPACE) or "\n" in p for _, p in own):
             raise ValueError(f"{path}: a vocabulary with byte fallback and without pieces across words is needed")
         self.longest = max(len(p) for _, p in own)
-        hashes = np.array([self._hash(p) for _, p in own], np.uint64)
-        order = np.argsort(hashes)
-        self.hashes, self.ids = hashes[order], np.array([i for i, _ in own], np.int32)[order]
-        ranks = np.argsort(np.argsort(self.ids, kind="stable"), kind="stable")
-        self.scores = -np.log(ranks + _FIRST_RANK).astype(np.float32)
-        self.byte_score = -math.log(len(own) + _FIRST_RANK)
-        self.maybe = np.zeros(1 << 21, bool)
-        self.maybe[(self.hashes * _BASE) >> _FILTER] = True
-
-    @staticmethod
-    def _hash(piece: str) -> int:
-        h = 0
-        for c in piece:
-            h = (h * int(_BASE) + ord(c) + 1) % (1 << 64)
-        return h
+        starts: dict[int, tuple[int, int]] = {}  # by hash of how pieces start: piece number and rank, or -1
+        for rank, (i, p) in enumerate(own):
+            h = 0
+            for c in p:
+                h = (h * int(_BASE) + ord(c) + 1) % (1 << 64)
+                starts.setdefault(h, (-1, 0))
+            starts[h] = i, rank
+        self.hashes = np.sort(np.fromiter(starts, np.uint64))
+        self.ids, ranks = np.array([starts[h] for h in self.hashes.tolist()], np.int32).T
+        self.weights = 1 / (ranks + _FIRST_RANK)
+        self.byte_weight = 1 / (len(own) + _FIRST_RANK)
+        places, every = (self.hashes * _BASE) >> _SLOT, np.arange(len(self.hashes), dtype=np.int32)
+        self.slots = np.full(1 << 21, -1, np.int32)  # where in the table a hash stands; -2 where several share a slot
+        self.slots[places] = every
+        self.slots[places[self.slots[places] != every]] = -2
 
     def lattices(self, words: Sequence[str]) -> Lattice:
         """The lattices of the words, in groups of similar length."""
@@ -108,45 +108,52 @@ class Vocabulary:
         inside = np.arange(longest) < lengths[:, None]
         codes = np.zeros((n, longest + reach), np.uint64)
         codes[:, :longest][inside] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        scores = np.full((n, longest, reach), -np.inf, np.float32)
+        shares = np.zeros((n, longest, reach))
         pieces = np.zeros((n, longest, reach), np.int32)
-        hashes = np.zeros((n, longest), np.uint64)
-        for size in range(1, reach + 1):
-            column = reach - size
-            hashes = hashes * _BASE + codes[:, size - 1 : size - 1 + longest] + np.uint64(1)
-            row, place = np.nonzero(self.maybe[(hashes * _BASE) >> _FILTER] & (np.arange(longest) + size <= lengths[:, None]))
-            wanted = hashes[row, place]
-            found = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-            real = self.hashes[found] == wanted
-            row, place, found = row[real], place[real], found[real]
-            scores[row, place, column], pieces[row, place, column] = self.scores[found], self.ids[found]
-        row, place = np.nonzero(inside & np.isinf(scores[:, :, -1]))
+        row, place = np.nonzero(inside)
+        hashes, flat = np.zeros(len(row), np.uint64), codes.reshape(-1)
+        at, node, left = row * codes.shape[1] + place, row * longest + place, lengths[row] - place
+        for size in range(1, reach + 1):  # only where some piece starts like the text so far
+            hashes = hashes * _BASE + flat[at + (size - 1)] + np.uint64(1)
+            found = self.slots[(hashes * _BASE) >> _SLOT]
+            on = np.flatnonzero((found != -1) & (left >= size))
+            found = found[on]
+            several = np.flatnonzero(found == -2)
+            found[several] = np.minimum(np.searchsorted(self.hashes, hashes[on[several]]), len(self.hashes) - 1)
+            real = self.hashes[found] == hashes[on]
+            on, found = on[real], found[real]
+            at, node, left, hashes = at[on], node[on], left[on], hashes[on]
+            whole = np.flatnonzero(self.ids[found] >= 0)
+            cell = node[whole] * reach + (reach - size)
+            shares.reshape(-1)[cell], pieces.reshape(-1)[cell] = self.weights[found[whole]], self.ids[found[whole]]
+        row, place = np.nonzero(inside & (pieces[:, :, -1] == 0))
         spelt = codes[row, place].astype(np.int64)
-        scores[row, place, -1] = self.byte_score * (1 + (spelt > 0x7F) + (spelt > 0x7FF) + (spelt > 0xFFFF))
+        shares[row, place, -1] = self.byte_weight ** (1 + (spelt > 0x7F) + (spelt > 0x7FF) + (spelt > 0xFFFF))
         pieces[row, place, -1] = -spelt - 1
-        after = np.zeros((n, longest + reach), np.float32)
+        onward = np.ones((n, reach))  # what follows each edge's end, as a multiple of what follows the next place
         for place in range(longest - 1, -1, -1):
-            ways = scores[:, place] + after[:, place + 1 : place + 1 + reach][:, ::-1]
-            top = ways.max(1)
-            top[np.isinf(top)] = 0
-            with np.errstate(divide="ignore"):
-                total = top + np.log(np.exp(ways - top[:, None]).sum(1))
-            after[:, place] = total = np.where(inside[:, place], total, 0)
-            scores[:, place] = ways - total[:, None]
-        real = (pieces != 0) & inside[..., None]
+            ways = shares[:, place] * onward
+            total = ways.sum(1, keepdims=True)
+            total[total == 0] = 1  # behind a word's end
+            shares[:, place] = ways / total
+            onward[:, :-1] = onward[:, 1:] / total
+            onward[:, -1] = 1
+        real = pieces != 0
         counts = real.sum(2)[inside]
-        log = np.minimum(scores[real], 0).astype(np.float64)
+        real = np.flatnonzero(real)
+        share = shares.reshape(-1)[real]
+        log = np.log(np.maximum(share, 1e-300))
         node = np.repeat(np.arange(len(counts)), counts)
         last = np.cumsum(counts) - 1
-        if len(log):  # near 1, a probability is known best from what the node's other edges leave
-            likely = np.flatnonzero(log > -0.5)
-            rare = np.exp(log)
-            rare[likely] = 0
-            log[likely] = np.log1p(-np.add.reduceat(rare, last - counts + 1)[node[likely]])
-        sums = np.cumsum(np.exp(log))
+        if len(log):  # near 1, a share is known best from what the node's other edges leave
+            likely = np.flatnonzero(share > 0.6)
+            share[likely] = 0
+            others = np.add.reduceat(share, last - counts + 1)[node[likely]]
+            log[likely], share[likely] = np.log1p(-others), 1 - others
+        sums = np.cumsum(share)
         sums -= np.append(0, sums[last[:-1]])[node]
         sums[last] = np.inf  # the last way takes what rounding leaves
-        return counts, node, (reach - np.nonzero(real)[2]).astype(np.int32), pieces[real], log, sums
+        return counts, node, (reach - real % reach).astype(np.int32), pieces.reshape(-1)[real], log, sums
 
     def spell(self, pieces: np.ndarray) -> np.ndarray:
         """Piece numbers with characters outside the vocabulary spelt in bytes."""
@@ -196,13 +203,13 @@ class _Path:
 def sample_texts(words: Vocabulary, texts: Sequence[str], keys: Sequence[int], k: int, seed: int = 0) -> list[list[Sample]]:
     """Up to ``k`` different segmentations of each text, in the order of their noisy log-probability."""
     rngs = [np.random.Generator(np.random.PCG64([seed, key & 0xFFFFFFFF, key >> 32 & 0xFFFFFFFF])) for key in keys]
-    known: dict[str, int] = {}
-    numbers = [[known.setdefault(w, len(known)) for w in _WORD.findall(SPACE + t.replace(" ", SPACE)) if w] if t else [] for t in texts]
+    split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+    known = {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(split)))}
     lattice = words.lattices(list(known))
-    own = np.fromiter(chain.from_iterable(numbers), np.int64)
+    own = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64)
     lengths = np.fromiter(map(len, known), np.int64, len(known))[own] if len(own) else own
     starts = np.append(0, np.cumsum(lengths))
-    firsts = np.append(0, np.cumsum([len(x) for x in numbers]))
+    firsts = np.append(0, np.cumsum([len(x) for x in split]))
     offsets = starts[firsts]
 
     def through_all() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
