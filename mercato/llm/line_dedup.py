@@ -49,16 +49,17 @@ def _seen_twice(docs: DataFrame, min_characters: int, filter_bits: int) -> np.nd
     piece_bits = filter_bits // PIECES
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(filter_bits, bool), np.zeros(filter_bits, bool)
+        seen = np.zeros(filter_bits, np.uint8)  # 1: in the once-filter, 3: in both
         for batch in batches:
             for text in batch["text"].to_pylist():
                 if digests := list({d for d in line_digests(text, min_characters) if d}):
                     bits = _places(digests, filter_bits)
-                    twice[bits[once[bits].all(axis=1)]] = True
-                    once[bits] = True
+                    again = (seen[bits] > 0).all(axis=1)
+                    seen[bits[~again]] |= 1
+                    seen[bits[again]] = 3
         for piece, at in enumerate(range(0, filter_bits, piece_bits)):
-            if once[at : at + piece_bits].any():
-                packed = [zlib.compress(np.packbits(x[at : at + piece_bits]).tobytes(), 1) for x in (once, twice)]
+            if (part := seen[at : at + piece_bits]).any():
+                packed = [zlib.compress(np.packbits(part >= least).tobytes(), 1) for least in (1, 2)]
                 yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), *(pa.array([p]) for p in packed)], names=["piece", "once", "twice"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
