@@ -219,7 +219,8 @@ def language_of(text: Column, network: Network) -> Column:
                     rows.append({"lang_pred": languages[int(mean.argmax())], "score": float(share.max() / share.sum())})
         return pa.array(rows, pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
 
-    return F.arrow_udf(identify, "lang_pred string, score double")(text)
+    once = F.arrow_udf(identify, "lang_pred string, score double").asNondeterministic()  # else a filter on it reads every text again
+    return once(text)
 
 
 def identify_languages(docs: DataFrame, network: Network) -> DataFrame:

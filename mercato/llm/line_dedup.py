@@ -156,6 +156,7 @@ def drop_repeated_lines(
             rows.append({"text": "\n".join(kept), "n_lines": len(lines), "n_dropped": len(lines) - len(kept)})
         return pa.array(rows, pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())]))
 
-    clean = F.arrow_udf(drop, "text string, n_lines long, n_dropped long")(F.col("doc_id").cast("long"), "text", "repeated")
+    once = F.arrow_udf(drop, "text string, n_lines long, n_dropped long").asNondeterministic()  # else a filter on it reads every text again
+    clean = once(F.col("doc_id").cast("long"), "text", "repeated")
     columns = [F.col("clean.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     return with_lines.withColumn("clean", clean).select(*columns, "clean.n_lines", "clean.n_dropped")
