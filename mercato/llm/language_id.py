@@ -25,7 +25,7 @@ UNITS = 16
 LONGEST_WORD = 32
 #: Documents beyond this length are left out of the training sample; all are labelled.
 TRAINING_CHARACTERS = 20_000
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 READ_AT_ONCE = 1024
 _LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 

@@ -99,7 +99,7 @@ def sketch_sets(docs: DataFrame) -> DataFrame:
     """Per document (node, text): its set as bytes, the set's size and both bitmaps."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
             sets = [shingle_set(t) for t in batch["text"].to_pylist()]
             if sets:
                 bitmaps = np.array([np.concatenate([odd_sketch(minhash_samples(s)), parity_bitmap(s)]) for s in sets])
