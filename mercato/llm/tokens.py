@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 BATCH_TEXTS = 256
 SEPARATOR = b"0"
 
