@@ -56,9 +56,12 @@ def delivery_order_features(t: Marketplace) -> DataFrame:
     purchase = F.col("order_purchase_timestamp")
     orders = (
         t.delivered_orders(
-            "customer_id", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"
+            "customer_id",
+            "order_purchase_timestamp",
+            "order_delivered_customer_date",
+            "order_estimated_delivery_date",
+            keep=F.col("order_delivered_customer_date").isNotNull(),
         )
-        .where(F.col("order_delivered_customer_date").isNotNull())
         .join(t.customers("customer_state"), "customer_id")
     )
     catalog = t.catalog.select(
@@ -118,20 +121,15 @@ def _median(col: str) -> Column:
     return F.percentile_approx(col, 0.5, 10000).cast("double")
 
 
-def fit_region_medians(train: DataFrame, min_orders: int = 30) -> Callable[[DataFrame], DataFrame]:
+def fit_region_medians(train: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Predict the training median of ``actual_days`` in the order's region.
 
-    Regions with fewer than ``min_orders`` training orders, and unseen ones,
-    get the overall training median. The median minimises absolute error
-    within a group, where the skewed delivery times pull the mean away from it.
+    Every region has its own median, whatever its size; an unseen one takes the
+    overall median. The median minimises absolute error within a group, where
+    the skewed delivery times pull the mean away from it.
     """
     overall = train.agg(_median("actual_days")).first()[0]
-    regions = (
-        train.groupBy("state")
-        .agg(_median("actual_days").alias("_m"), F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= min_orders)
-        .select("state", "_m")
-    )
+    regions = train.groupBy("state").agg(_median("actual_days").alias("_m"))
 
     def predict(rows: DataFrame) -> DataFrame:
         return rows.join(regions, "state", "left").select(
