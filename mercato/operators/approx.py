@@ -47,9 +47,8 @@ def approx_delivery_days_quantiles(t: Marketplace) -> DataFrame:
 
     One value per unit row of a delivered order with an arrival date.
     """
-    orders = t.delivered_orders("order_purchase_timestamp", "order_delivered_customer_date").where(
-        F.col("order_delivered_customer_date").isNotNull()
-    ).select("order_id", calendar_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")).alias("days"))
+    arrived = F.col("order_delivered_customer_date").isNotNull()
+    orders = t.delivered_orders("order_purchase_timestamp", "order_delivered_customer_date", keep=arrived).select("order_id", calendar_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")).alias("days"))
     values = (
         t.purchase_units.select("order_id", "product_id")
         .join(orders, "order_id")

@@ -8,6 +8,8 @@ large share of units is combined map-side rather than joined row by row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,34 +20,25 @@ TABLES = ("purchases", "buyers", "purchase_units", "catalog", "merchants")
 
 
 def _profile(df: DataFrame, table_name: str) -> DataFrame:
-    # Every column is stacked into (column, value-as-text) pairs and counted per
-    # value with partial aggregation, so one shuffle serves all columns. Casting
-    # to text keeps values distinct (timestamps, decimals and integers print
-    # losslessly) and NULL stays NULL.
+    # Rows and NULLs come from one aggregate that yields a row even for an empty
+    # table. Distinct values are counted from (column, value as text) pairs, so
+    # one shuffle serves all columns; casting to text keeps values distinct.
+    counts = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*[F.count(c) for c in df.columns]).alias("filled"))
+    names = F.array(*[F.lit(c) for c in df.columns])
+    columns = counts.select("row_count", F.explode(F.arrays_zip(names.alias("column_name"), F.col("filled"))).alias("c"))
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
-    per_value = (
-        df.select(F.explode(pairs).alias("p"))
-        .select("p.column_name", "p.value")
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    repeated = df.select(F.count(F.lit(1))).scalar() - df.distinct().select(F.count(F.lit(1))).scalar()
-    order = F.create_map(*[x for i, c in enumerate(df.columns) for x in (F.lit(c), F.lit(i))])
+    values = df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("value").isNotNull()).distinct()
+    distinct_rows = df.distinct().select(F.count(F.lit(1))).scalar()
     return (
-        per_value.groupBy("column_name")
-        .agg(
-            F.sum("n").cast("long").alias("row_count"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
-            F.count("value").alias("distinct_count"),
-        )
+        columns.select("row_count", "c.column_name", "c.filled")
+        .join(values.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")), "column_name", "left")
         .select(
             F.lit(table_name).alias("table_name"),
             "column_name",
             "row_count",
-            "null_count",
-            "distinct_count",
-            repeated.cast("long").alias("repeated_rows"),
-            order[F.col("column_name")].alias("_pos"),
+            (F.col("row_count") - F.col("filled")).alias("null_count"),
+            F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"),
+            (F.col("row_count") - distinct_rows).alias("repeated_rows"),
         )
     )
 
@@ -53,13 +46,9 @@ def _profile(df: DataFrame, table_name: str) -> DataFrame:
 def input_profile(t: Marketplace) -> DataFrame:
     """Per raw table and column: rows, NULLs, distinct non-NULL values, and repeated whole rows.
 
-    A table with no rows yields no rows here.
+    A table without rows has one row for each column, with zeros.
     """
-    parts = [_profile(getattr(t, name), name) for name in TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("_pos")
+    return reduce(DataFrame.unionByName, [_profile(getattr(t, name), name) for name in TABLES])
 
 
 def referential_integrity_audit(t: Marketplace) -> DataFrame:

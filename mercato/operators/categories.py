@@ -9,7 +9,7 @@ aggregated map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.exact import cents, pct, rounded_ratio
@@ -52,9 +52,9 @@ def category_economics(t: Marketplace, min_orders: int = 30) -> DataFrame:
     )
 
 
-def _order_days(t: Marketplace, statuses: tuple[str, ...]) -> DataFrame:
+def _order_days(t: Marketplace, statuses: tuple[str, ...], keep: Column | None = None) -> DataFrame:
     return t.orders("customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
-                    "order_estimated_delivery_date", statuses=statuses).select(
+                    "order_estimated_delivery_date", statuses=statuses, keep=keep).select(
         "order_id",
         "customer_id",
         "order_status",
@@ -118,7 +118,7 @@ def late_delivery_by_category(t: Marketplace, min_orders: int = 30) -> DataFrame
     Late means the arrival's calendar date is after the promised date's. An
     order counts once in each category among its units.
     """
-    orders = _order_days(t, (DELIVERED,)).where(F.col("order_delivered_customer_date").isNotNull()).select(
+    orders = _order_days(t, (DELIVERED,), F.col("order_delivered_customer_date").isNotNull()).select(
         "order_id",
         (F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")).alias("late"),
     )
@@ -173,9 +173,8 @@ def delivery_promise_slack(t: Marketplace) -> DataFrame:
     The histogram has one row per distinct slack value, bounded by the spread
     of promises, so the per-region share runs over a handful of rows.
     """
-    orders = t.delivered_orders("customer_id", "order_delivered_customer_date", "order_estimated_delivery_date").where(
-        F.col("order_delivered_customer_date").isNotNull()
-    )
+    arrived = F.col("order_delivered_customer_date").isNotNull()
+    orders = t.delivered_orders("customer_id", "order_delivered_customer_date", "order_estimated_delivery_date", keep=arrived)
     buckets = (
         orders.join(t.customers("customer_state"), "customer_id")
         .select(

@@ -106,9 +106,8 @@ def seller_delivery_profile(t: Marketplace) -> DataFrame:
 
     An order counts once for each known seller among its units.
     """
-    orders = t.delivered_orders("order_purchase_timestamp", "order_delivered_customer_date").where(
-        F.col("order_delivered_customer_date").isNotNull()
-    ).select("order_id", calendar_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")).alias("days"))
+    arrived = F.col("order_delivered_customer_date").isNotNull()
+    orders = t.delivered_orders("order_purchase_timestamp", "order_delivered_customer_date", keep=arrived).select("order_id", calendar_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")).alias("days"))
     per_order = (
         t.purchase_units.select("order_id", "seller_id")
         .join(orders, "order_id")

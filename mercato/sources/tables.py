@@ -63,15 +63,16 @@ class Marketplace:
         return replace(self, purchases=purchases)
 
     # ---- cleaned views -------------------------------------------------
-    def orders(self, *columns: str, statuses: tuple[str, ...] | None = None) -> DataFrame:
+    def orders(self, *columns: str, statuses: tuple[str, ...] | None = None, keep: Column | None = None) -> DataFrame:
         """Distinct orders with lower-case ``order_status``.
 
         ``columns`` picks columns besides ``order_id`` (all when empty).
-        ``statuses`` keeps only orders whose lower-case status is listed; the
-        filter runs before the deduplicating shuffle, which is safe because
-        repeated rows are identical.
+        ``statuses`` keeps only orders whose lower-case status is listed, and
+        ``keep`` those that meet a condition on the stored columns. Both filters
+        run before the deduplicating shuffle, where the scan can use them; this
+        is safe because repeated rows are identical.
         """
-        df = self.purchases
+        df = self.purchases if keep is None else self.purchases.where(keep)
         wanted = list(columns) if columns else [c for c in df.columns if c != "order_id"]
         need = ["order_id"] + [c for c in wanted if c != "order_id"]
         if statuses is not None and "order_status" not in need:
@@ -85,9 +86,9 @@ class Marketplace:
             df = df.dropDuplicates(["order_id"])
         return df.select("order_id", *[c for c in wanted if c != "order_id"])
 
-    def delivered_orders(self, *columns: str) -> DataFrame:
+    def delivered_orders(self, *columns: str, keep: Column | None = None) -> DataFrame:
         """Distinct orders whose status is 'delivered' in any letter case."""
-        return self.orders(*columns, statuses=(DELIVERED,))
+        return self.orders(*columns, statuses=(DELIVERED,), keep=keep)
 
     def customers(self, *columns: str) -> DataFrame:
         """Distinct per-order customer records (one row per ``customer_id``)."""
@@ -176,14 +177,13 @@ def cap_analysis_window(t: Marketplace, through_month: date | None) -> DataFrame
     """Orders purchased before the first day of the month after ``through_month``.
 
     Keeps all eight columns and every status, with repeats removed and status
-    lower-cased. A NULL ``through_month`` keeps nothing. The bound is a literal,
-    so a table partitioned by purchase time is pruned at the scan.
+    lower-cased. A NULL ``through_month`` keeps nothing. The bound is a literal
+    that the scan gets, before repeats are removed.
     """
-    orders = t.orders()
     if through_month is None:
-        return orders.where(F.lit(False))
+        return t.orders(keep=F.lit(False))
     bound = F.add_months(F.lit(through_month), 1).cast("timestamp_ntz")
-    return orders.where(F.col("order_purchase_timestamp") < bound)
+    return t.orders(keep=F.col("order_purchase_timestamp") < bound)
 
 
 def capped(t: Marketplace, through_month: date | None) -> Marketplace:

@@ -37,3 +37,19 @@ def test_seller_running_total_has_no_single_partition_window_over_sellers(spark,
     # exchanges serve the one-row grand total and the small band table.
     assert "windowspecdefinition(_band" in text
     assert text.count("SinglePartition") <= 2
+
+
+def test_analysis_window_reaches_the_scan(spark, data_root):
+    text = plan(reports.cap_analysis_window(spark, f"{data_root}/sf0.001"))
+    pushed = [x for x in text.split("PushedFilters: [")[1:]]
+    assert pushed and all("LessThan(order_purchase_timestamp" in x.split("]")[0] for x in pushed)
+
+
+def test_profile_of_an_empty_table(spark, data_root):
+    from dataclasses import replace
+
+    from mercato.operators.audits import input_profile
+
+    t = Marketplace.from_folder(spark, f"{data_root}/sf0.001")
+    rows = input_profile(replace(t, merchants=t.merchants.limit(0))).where("table_name = 'merchants'").collect()
+    assert sorted(tuple(r)[1:] for r in rows) == sorted((c, 0, 0, 0, 0) for c in t.merchants.columns)
