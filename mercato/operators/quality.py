@@ -100,27 +100,25 @@ def freight_audit_by_grain(t: Marketplace) -> DataFrame:
     """At order, order-seller and order-product grain: multi-unit groups and single-freight ones.
 
     A group has a single freight value when its non-NULL freight values are all
-    equal and not all NULL, i.e. ``min = max`` (no distinct count needed). All
-    three grains contain ``order_id``, so units are shuffled once by
-    ``order_id`` and each grain aggregates inside that partitioning.
+    equal and not all NULL, i.e. ``min = max`` (no distinct count needed). Units
+    are read once and combined to one row per order, seller and product, which
+    each grain then rolls up with the keys it lacks set to NULL.
     """
-    units = t.purchase_units.select("order_id", "seller_id", "product_id", "freight_value").repartition("order_id")
-    parts = []
-    for grain, keys in FREIGHT_GRAINS.items():
-        parts.append(
-            units.groupBy(*keys)
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.min("freight_value").alias("lo"),
-                F.max("freight_value").alias("hi"),
-            )
-            .where(F.col("n") > 1)
-            .select(
-                F.lit(grain).alias("grain"),
-                (F.col("lo").isNotNull() & (F.col("lo") == F.col("hi"))).alias("single"),
-            )
-        )
-    groups = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    names = ("order_id", "seller_id", "product_id")
+    combined = t.purchase_units.groupBy(*names).agg(
+        F.count(F.lit(1)).alias("n"), F.min("freight_value").alias("lo"), F.max("freight_value").alias("hi")
+    )
+    grains = [
+        F.struct(F.lit(grain).alias("grain"), *((F.col(k) if k in keys else F.lit(None).cast("string")).alias(k) for k in names))
+        for grain, keys in FREIGHT_GRAINS.items()
+    ]
+    groups = (
+        combined.select(F.explode(F.array(*grains)).alias("g"), "n", "lo", "hi")
+        .groupBy("g.grain", *(F.col(f"g.{k}").alias(k) for k in names))
+        .agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        .where(F.col("n") > 1)
+        .select("grain", (F.col("lo").isNotNull() & (F.col("lo") == F.col("hi"))).alias("single"))
+    )
     counted = groups.groupBy("grain").agg(
         F.count(F.lit(1)).alias("multi_row_groups"),
         F.count_if("single").alias("single_freight_groups"),
