@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from mercato.functions.linear import logistic_probability
 from mercato.functions.time import calendar_days
 from mercato.operators.customers import recency_anchor
+from mercato.session import work_root
 from mercato.sources.tables import Marketplace
 
 FEATURES = (
@@ -91,8 +92,9 @@ def first_order_features(t: Marketplace) -> DataFrame:
 
 
 def _rate(train: DataFrame, key: str, name: str, prior: float, smoothing: float) -> DataFrame:
+    """Per key: people who came back and people in all, with ``smoothing`` average ones added."""
     return train.groupBy(key).agg(
-        ((F.sum("label") + F.lit(prior * smoothing)) / (F.count(F.lit(1)) + F.lit(smoothing))).alias(name)
+        (F.sum("label") + F.lit(prior * smoothing)).alias(name), (F.count(F.lit(1)) + F.lit(smoothing)).alias(f"{name}_people")
     )
 
 
@@ -107,6 +109,7 @@ def repeat_purchase_model(
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
+    work_root(t.purchases.sparkSession)
     anchor = recency_anchor(t).scalar()
     window = F.make_dt_interval(F.lit(window_days))
     people = (
@@ -130,7 +133,11 @@ def repeat_purchase_model(
 
     def encode(df: DataFrame) -> DataFrame:
         out = df.join(region_rate, "state", "left").join(category_rate, "category", "left")
-        rates = [F.coalesce(c, F.lit(prior)).alias(c) for c in ("region_rate", "category_rate")]
+        own = F.col("_trainable").cast("int")  # a person must not learn from their own return
+        rates = [
+            F.coalesce((F.col(c) - own * F.col("label")) / (F.col(f"{c}_people") - own), F.lit(prior)).alias(c)
+            for c in ("region_rate", "category_rate")
+        ]
         # an order without arrival date counts as neither slow nor late
         rest = [F.coalesce(c, F.lit(0.0)).alias(c) for c in FEATURES[2:]]
         return out.select("customer_unique_id", "first_order_id", "first_purchase", "state", "category", "label", *rates, *rest)

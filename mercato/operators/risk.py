@@ -24,10 +24,11 @@ into a probability, applied as a column expression from its coefficients.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.linear import logistic_probability
+from mercato.session import work_root
 from mercato.sources.tables import Marketplace
 
 FAILED = ("canceled", "unavailable")
@@ -36,12 +37,17 @@ SUCCEEDED = ("delivered",)
 FEATURES = ("seller_risk", "category_risk", "region_risk", "log_price", "log_freight", "units", "sellers")
 
 
-def _rate(labelled: DataFrame, key: str, name: str, prior: float, smoothing: float) -> DataFrame:
-    """Per key: failed share of distinct closed orders, smoothed toward ``prior``."""
+def _closed(labelled: DataFrame, key: str) -> DataFrame:
+    """Per key: distinct closed orders and how many of them failed."""
     per_order = labelled.select(key, "order_id", "failed").distinct()
-    return per_order.groupBy(key).agg(
-        ((F.sum("failed") + F.lit(prior * smoothing)) / (F.count(F.lit(1)) + F.lit(smoothing))).alias(name)
-    )
+    return per_order.groupBy(key).agg(F.sum("failed").alias(f"{key}_failed"), F.count(F.lit(1)).alias(f"{key}_closed"))
+
+
+def _rate(key: str, prior: float, smoothing: float) -> Column:
+    """The key's failed share among other closed orders than the row's own, smoothed toward ``prior``."""
+    failed = F.col(f"{key}_failed") - F.coalesce("failed", F.lit(0))
+    closed = F.col(f"{key}_closed") - F.col("failed").isNotNull().cast("int")
+    return (failed + F.lit(prior * smoothing)) / (closed + F.lit(smoothing))
 
 
 def order_risk_features(t: Marketplace, smoothing: float = 20.0) -> DataFrame:
@@ -58,17 +64,16 @@ def order_risk_features(t: Marketplace, smoothing: float = 20.0) -> DataFrame:
     prior = closed.agg(F.avg("failed")).first()[0] or 0.0
 
     labelled_units = units.join(closed.select("order_id", "failed"), "order_id")
-    seller_rate = _rate(labelled_units, "seller_id", "seller_rate", prior, smoothing)
-    category_rate = _rate(labelled_units, "category", "category_rate", prior, smoothing)
-    region_rate = _rate(closed, "customer_state", "region_risk", prior, smoothing)
+    own_outcome = closed.select("order_id", "failed")  # an order must not learn from its own outcome
 
     per_order = (
-        units.join(seller_rate, "seller_id", "left")
-        .join(category_rate, "category", "left")
+        units.join(_closed(labelled_units, "seller_id"), "seller_id", "left")
+        .join(_closed(labelled_units, "category"), "category", "left")
+        .join(own_outcome, "order_id", "left")
         .groupBy("order_id")
         .agg(
-            F.max("seller_rate").alias("seller_risk"),
-            F.max("category_rate").alias("category_risk"),
+            F.max(_rate("seller_id", prior, smoothing)).alias("seller_risk"),
+            F.max(_rate("category", prior, smoothing)).alias("category_risk"),
             F.sum("price").cast("double").alias("price"),
             F.sum("freight_value").cast("double").alias("freight"),
             F.count(F.lit(1)).cast("double").alias("units"),
@@ -77,7 +82,8 @@ def order_risk_features(t: Marketplace, smoothing: float = 20.0) -> DataFrame:
     )
     return (
         orders.join(per_order, "order_id", "left")
-        .join(region_rate, "customer_state", "left")
+        .join(_closed(closed, "customer_state"), "customer_state", "left")
+        .withColumn("region_risk", _rate("customer_state", prior, smoothing))
         .select(
             "order_id",
             "order_status",
@@ -101,6 +107,7 @@ def cancellation_risk_model(t: Marketplace, smoothing: float = 20.0, reg_param:
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
+    work_root(t.purchases.sparkSession)
     features = order_risk_features(t, smoothing).checkpoint()
     closed = features.where(F.col("failed").isNotNull())
     open_orders = features.where(F.col("failed").isNull())
