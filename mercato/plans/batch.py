@@ -68,30 +68,50 @@ def validate_inputs(spark: SparkSession, paths: dict[str, str], t: Marketplace)
         raise InputError("; ".join(problems))
     for name, keys in KEYS.items():
         df = getattr(t, name)
-        # One pass per table: distinct structs compare NULL fields as equal, so
-        # they count distinct whole rows and distinct keys exactly.
-        stats = df.agg(
-            F.count_if(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])).alias("null_keys"),
-            F.count_distinct(F.struct(*keys)).alias("keys"),
-            F.count_distinct(F.struct(*df.columns)).alias("rows"),
+        # Rows that share a key are copies if the smallest equals the largest.
+        row = F.struct(*df.columns)
+        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(row).alias("_low"), F.max(row).alias("_high"))
+        no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        stats = per_key.agg(
+            F.coalesce(F.sum(F.when(no_key, F.col("_n"))), F.lit(0)).alias("null_keys"),
+            F.count_if(~F.col("_low").eqNullSafe(F.col("_high"))).alias("differing"),
         ).first()
         if stats["null_keys"]:
             problems.append(f"{name} has {stats['null_keys']} rows with a NULL key")
-        if stats["rows"] != stats["keys"]:
+        if stats["differing"]:
             problems.append(f"{name} has rows that share a key but differ")
     if problems:
         raise InputError("; ".join(problems))
 
 
+def input_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Every file of the raw tables with its size and time of change."""
+    rows = []
+    for name, path in paths.items():
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+        while found.hasNext():
+            status = found.next()
+            rows.append((name, status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return spark.createDataFrame(rows, "table string, file string, bytes long, changed long").coalesce(1)
+
+
 def run_report_batch(spark: SparkSession, raw_folder: str, output_folder: str) -> DataFrame:
-    """Run the batch over ``<raw_folder>/<table>.parquet`` into ``output_folder``; returns the manifest."""
+    """Run the batch over ``<raw_folder>/<table>.parquet`` into ``output_folder``; returns the manifest.
+
+    The output folder belongs to the input files that it was begun with. Going
+    on with others, or with changed ones, is an :class:`InputError`.
+    """
     out = output_folder.rstrip("/")
     attempts = f"{out}/_attempts"
     manifest_path = f"{out}/manifest"
-    if exists(spark, manifest_path):
-        return spark.read.parquet(manifest_path)
     raw_folder = raw_folder.rstrip("/")
     paths = {name: f"{raw_folder}/{name}.parquet" for name in RAW_SCHEMAS}
+    files = input_files(spark, paths)
+    if publish(files, f"{out}/input", attempts) is None and sorted(files.collect()) != sorted(spark.read.parquet(f"{out}/input").collect()):
+        raise InputError(f"{out} was begun with other input files than those now in {raw_folder}")
+    if exists(spark, manifest_path):
+        return spark.read.parquet(manifest_path)
     raw = Marketplace.from_paths(spark, paths)
     if not exists(spark, f"{out}/clean/{next(reversed(CLEAN))}"):
         validate_inputs(spark, paths, raw)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import approx, audits, categories, cohorts, customers, quality, revenue, sellers
+from mercato.plans.publish import publish
+from mercato.session import scratch_folder
 from mercato.sources import tables
 from mercato.sources.tables import Marketplace
 
@@ -269,29 +271,36 @@ def capped_weighted_retention(spark: SparkSession, folder: str) -> DataFrame:
 # ---- clean tables --------------------------------------------------------
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Publish a table in a new folder under the session's work folder and read it back."""
+    root = scratch_folder(df.sparkSession, f"load-{name}")
+    publish(df, f"{root}/{name}", f"{root}/_attempts")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{root}/{name}")
+
+
 def load_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean table made by tables.clean_purchases."""
-    return tables.clean_purchases(_t(spark, folder))
+    """Write the clean table made by tables.clean_purchases to the work folder and return it."""
+    return _stored(tables.clean_purchases(_t(spark, folder)), "purchases")
 
 
 def load_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean table made by tables.clean_buyers."""
-    return tables.clean_buyers(_t(spark, folder))
+    """Write the clean table made by tables.clean_buyers to the work folder and return it."""
+    return _stored(tables.clean_buyers(_t(spark, folder)), "buyers")
 
 
 def load_purchase_units(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean table made by tables.clean_purchase_units."""
-    return tables.clean_purchase_units(_t(spark, folder))
+    """Write the clean table made by tables.clean_purchase_units to the work folder and return it."""
+    return _stored(tables.clean_purchase_units(_t(spark, folder)), "purchase_units")
 
 
 def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean table made by tables.clean_catalog."""
-    return tables.clean_catalog(_t(spark, folder))
+    """Write the clean table made by tables.clean_catalog to the work folder and return it."""
+    return _stored(tables.clean_catalog(_t(spark, folder)), "catalog")
 
 
 def load_merchants(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean table made by tables.clean_merchants."""
-    return tables.clean_merchants(_t(spark, folder))
+    """Write the clean table made by tables.clean_merchants to the work folder and return it."""
+    return _stored(tables.clean_merchants(_t(spark, folder)), "merchants")
 
 
 # ---- audits ------------------------------------------------------
@@ -308,8 +317,8 @@ def referential_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_unit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """audits.orphan_unit_quarantine with its defaults."""
-    return audits.orphan_unit_quarantine(_t(spark, folder))
+    """Write units with a dangling reference to a folder of their own and return them."""
+    return _stored(audits.orphan_unit_quarantine(_t(spark, folder)), "orphan-units")
 
 
 def purchase_timeline_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,7 +360,6 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 def marketplace_report_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Run the restartable report batch into a new folder under the session's work folder."""
     from mercato.plans.batch import run_report_batch
-    from mercato.session import scratch_folder
 
     return run_report_batch(spark, folder, scratch_folder(spark, "report-batch"))
 
@@ -359,7 +367,6 @@ def marketplace_report_batch(spark: SparkSession, folder: str) -> DataFrame:
 def validation_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the five sanity-check outputs under the work folder and return their headline row."""
     from mercato.plans.validation import run_validation_suite
-    from mercato.session import scratch_folder
 
     return run_validation_suite(_t(spark, folder), scratch_folder(spark, "validation"))
 

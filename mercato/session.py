@@ -7,7 +7,6 @@ session and never invented on a cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,6 +51,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     folder = checkpoint_dir(spark)
     if folder is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         folder = tempfile.mkdtemp(prefix="mercato-checkpoints-")
         spark.conf.set(CHECKPOINT_KEY, folder)
         spark.sparkContext.setCheckpointDir(folder)
@@ -77,32 +78,10 @@ def work_root(spark: SparkSession) -> str:
     without one runs on one machine, so a private local folder is created; a
     cluster session without one is an error, never a silent machine-local path.
     """
-    folder = checkpoint_dir(spark)
-    if folder is not None:
-        return folder
-    if spark.sparkContext.master.startswith("local"):
-        return ensure_checkpoint_dir(spark)
-    raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-
-
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder; fails when the session names none."""
-    folder = checkpoint_dir(spark)
-    if folder is None:
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-    return folder
+    return ensure_checkpoint_dir(spark)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
     base = work_root(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)

@@ -7,7 +7,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from mercato.plans import batch
+from mercato.plans import batch, reports
 from mercato.sources.tables import Marketplace
 from mercato.streaming import jobs
 from tests.compare import differences
@@ -101,15 +101,40 @@ def test_report_batch_restart(spark, data_root, tmp_path, monkeypatch):
 def test_batch_rejects_bad_input(spark, data_root, tmp_path):
     folder = str(tmp_path / "bad")
     os.makedirs(folder)
-    for name in ("purchases", "buyers", "purchase_units", "catalog", "merchants"):
+    for name in ("purchases", "buyers", "purchase_units", "merchants"):
         shutil.copy(f"{data_root}/sf0.001/{name}.parquet", folder)
-    table = pq.read_table(f"{folder}/catalog.parquet").drop(["product_weight_g"])
+    table = pq.read_table(f"{data_root}/sf0.001/catalog.parquet").drop(["product_weight_g"])
     pq.write_table(table, f"{folder}/catalog.parquet")
     with pytest.raises(batch.InputError):
         batch.run_report_batch(spark, folder, str(tmp_path / "out"))
     assert not os.path.exists(tmp_path / "out" / "reports")
 
 
+def test_batch_refuses_to_go_on_with_other_input(spark, data_root, tmp_path, monkeypatch):
+    folder, out = str(tmp_path / "raw"), str(tmp_path / "out")
+    for name in ("purchases", "buyers", "purchase_units", "catalog", "merchants"):
+        _split(f"{data_root}/sf0.001/{name}.parquet", f"{folder}/{name}.parquet", 1)
+
+    def stop(_t):
+        raise KeyboardInterrupt("stopped")
+
+    with monkeypatch.context() as m:
+        m.setitem(batch.REPORTS, "revenue_growth", stop)
+        with pytest.raises(KeyboardInterrupt):
+            batch.run_report_batch(spark, folder, out)
+    _split(f"{data_root}/odd/merchants.parquet", f"{folder}/merchants.parquet", 2)
+    with pytest.raises(batch.InputError):
+        batch.run_report_batch(spark, folder, out)
+
+
+@pytest.mark.parametrize("name", ["load_purchases", "load_catalog", "orphan_unit_quarantine"])
+def test_load_jobs_write_their_table(spark, data_root, name):
+    df = getattr(reports, name)(spark, f"{data_root}/odd")
+    (folder,) = {os.path.dirname(f) for f in df.inputFiles()}
+    assert folder.startswith("file:") and data_root not in folder
+    assert spark.read.parquet(folder).count() == df.count() > 0
+
+
 def test_clean_tables_round_trip(spark, data_root, tmp_path):
     from mercato.sources.tables import write_clean_tables
 
