@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.tables import BROADCAST_ROWS, written
+from mercato.llm.tables import BROADCAST_ROWS, parts, written
 
 #: Usual size of each filter. Two bits are set for each line, so up to about ten
 #: million distinct lines few are suspected wrongly; beyond that more lines
@@ -50,7 +50,7 @@ def _seen_twice(docs: DataFrame, min_characters: int, filter_bits: int) -> np.nd
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(filter_bits, np.uint8)  # 1: in the once-filter, 3: in both
-        for batch in batches:
+        for batch in parts(batches):
             for text in batch["text"].to_pylist():
                 if digests := list({d for d in line_digests(text, min_characters) if d}):
                     bits = _places(digests, filter_bits)
@@ -99,7 +99,7 @@ def repeated_lines(docs: DataFrame, min_docs: int, min_characters: int = 1, filt
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = twice.value
-        for batch in batches:
+        for batch in parts(batches):
             ids, found = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 if digests := list({d for d in line_digests(text, min_characters) if d}):

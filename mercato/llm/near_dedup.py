@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.components import components
 from mercato.llm.hashing import mix, shingle_set
-from mercato.llm.tables import small_side, written
+from mercato.llm.tables import parts, small_side, written
 
 SAMPLES = 512
 BANDS, BAND_SAMPLES = 20, 3  # finds a pair at similarity 0.75 with probability 0.99998
@@ -78,7 +78,7 @@ def band_documents(docs: DataFrame) -> DataFrame:
     """Per document: set size, digest of the set (null for an empty one) and band keys."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sizes, digests, bands = [], [], []
             for text in batch["text"].to_pylist():
                 shingles = shingle_set(text)
@@ -99,7 +99,7 @@ def sketch_sets(docs: DataFrame) -> DataFrame:
     """Per document (node, text): its set as bytes, the set's size and both bitmaps."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
+        for batch in parts(batches):
             sets = [shingle_set(t) for t in batch["text"].to_pylist()]
             if sets:
                 bitmaps = np.array([np.concatenate([odd_sketch(minhash_samples(s)), parity_bitmap(s)]) for s in sets])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,13 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in short parts, so that few texts are Python objects at a time; memory no longer used goes back."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
+        pa.default_memory_pool().release_unused()
+
+
 def small_side(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a written table of small rows for broadcast if it is short enough; else leave the join to shuffle."""
     return F.broadcast(df) if (df.count() if rows is None else rows) <= BROADCAST_ROWS else df
