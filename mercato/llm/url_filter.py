@@ -3,9 +3,10 @@
 Rules on hosts and paths come first; the longest rule that fits decides. For
 all other pages a classifier reads the URL. Names that are written together
 are split into words by the most probable sequence under a unigram model, and
-a multinomial naive Bayes model scores the words of host and path. Both models
-learn from a small table of labelled URLs; how common each word is comes from
-the pages themselves.
+a multinomial naive Bayes model scores the words of host and path. What speaks
+for or against a page is learnt from a small table of labelled URLs. Which words
+there are, and how common each is, comes from the text of all pages. Names in
+URLs are not counted: each would become a word of its own and never be split.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.tables import written
+
 # URLs made up for training. Hyphens show where words end.
 LABELLED = """
 block http://casino-bonus.example.com/en/12
@@ -78,34 +81,47 @@ allow https://the-river-path.example.com/track/map
 allow https://art-online.example.net/es/gallery
 allow http://www.bird-watch.example.org/today
 allow https://language-notes.example.com/en/verbs
+allow https://sewing-threads.example.org/en/beads
+allow http://roads-and-bridges.example.net/de/loads
+allow https://freedom-of-press.example.com/fr/leads
+allow https://www.better-alphabet.example.org/en/4
+allow http://winter-windows.example.com/es/wings
+allow https://hotel-photo.example.net/en/shots
+allow https://popular-crafts.example.org/farmers
 """.strip()
 
-#: What an unknown letter costs when a name is split, in natural logarithm.
-UNKNOWN_LETTER = -9.0
+#: What each letter of an unknown word costs when a name is split, in natural logarithm; the word itself costs as much as one seen once.
+UNKNOWN_LETTER = -3.0
+#: About so many of the most common words are known, a few megabytes; rarer ones are split like names that nobody has seen.
+VOCABULARY = 200_000
+LONGEST_WORD = 40
+#: Parts of URLs that say nothing about a page, as do words of one or two letters such as language codes.
+NEUTRAL = frozenset({"www", "blog", "html", "example"})
 #: Share of pages expected to be unwanted when nothing in the URL tells.
 EXPECTED_BLOCKED = 0.2
 
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*+>|\z)|<[^<>]*+>|&#?\w{1,10};"
 _URL = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
 
 
 class UrlModel(NamedTuple):
-    """Log-probabilities of words, their greatest length, and what each word adds to the odds of blocking."""
+    """Log-probabilities of words and of any unknown one, and what each word adds to the odds of blocking."""
 
     words: dict[str, float]
-    longest: int
+    unknown: float
     odds: dict[str, float]
 
     def split(self, name: str) -> list[str]:
-        """The most probable words of a name written together; runs of unknown letters come out as they are."""
+        """The most probable words of a name written together; what holds no known word comes out as it is."""
         best, came = [0.0], [(0, False)]
         for end in range(1, len(name) + 1):
-            score, begin, known = best[-1] + UNKNOWN_LETTER, end - 1, False
-            for at in range(max(0, end - self.longest), end):
+            tried = []
+            for at in range(max(0, end - LONGEST_WORD), end):
                 word = self.words.get(name[at:end])
-                if word is not None and best[at] + word > score:
-                    score, begin, known = best[at] + word, at, True
+                tried.append((best[at] + (self.unknown + UNKNOWN_LETTER * (end - at) if word is None else word), at, word is not None))
+            score, *origin = max(tried)
             best.append(score)
-            came.append((begin, known))
+            came.append(tuple(origin))
         parts: list[tuple[str, bool]] = []
         end = len(name)
         while end:
@@ -135,23 +151,48 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, upper, lower), F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
+def text_words(pages: DataFrame) -> DataFrame:
+    """How often each word of 2 to 40 letters stands in the text of all pages: word and count."""
+    text = F.lower(F.regexp_replace("html", _MARKUP, " "))
+    words = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word"))
+    return words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
+
+
+def most_common(words: DataFrame, most: int) -> DataFrame:
+    """About the ``most`` most common of counted words; a hash decides among equally common ones.
+
+    Only how many words share each count goes to the driver, so no task or
+    driver has to sort them all.
+    """
+    left = most
+    for level in sorted(words.groupBy("count").agg(F.count("*").alias("n")).collect(), reverse=True):
+        if level.n > left:
+            steps = 1 << 30
+            chosen = F.pmod(F.xxhash64("word"), F.lit(steps)) < steps * left // level.n
+            return words.where((F.col("count") > level[0]) | ((F.col("count") == level[0]) & chosen))
+        left -= level.n
+    return words
+
+
 def fit_url_model(pages: DataFrame, labelled: str = LABELLED) -> UrlModel:
-    """Learn from labelled URLs, one a line after block or allow; word frequencies cover every page's URL."""
+    """Learn from labelled URLs, one a line after block or allow, and from the text of every page in ``html``.
+
+    Without that column only the words of the labelled URLs are known.
+    """
     found = {"block": Counter(), "allow": Counter()}
     for line in labelled.split("\n"):
         verdict, url = line.split(" ", 1)
         host, path = re.match(r".*?://([^/]*)(.*)", url).groups()
         found[verdict].update(re.findall(r"[^\W\d_]+", host.rpartition(".")[0] + " " + path))
     known = found["block"] + found["allow"]
-    host, path = host_and_path(F.col("url"))
-    names = pages.select(F.explode(F.split(F.concat_ws(" ", host, F.lower(path)), r"[^\p{L}]+")).alias("word"))
-    for row in names.where(F.col("word").isin(list(known))).groupBy("word").count().collect():  # at most the labelled table's words
-        known[row.word] += row["count"]
+    telling = [w for w in known if len(w) > 2 and w not in NEUTRAL]
+    totals = {v: sum(c[w] + 1 for w in telling) for v, c in found.items()}
+    odds = {w: math.log((found["block"][w] + 1) / totals["block"]) - math.log((found["allow"][w] + 1) / totals["allow"]) for w in telling}
+    if "html" in pages.columns:
+        for row in most_common(written(text_words(pages), "page-words"), VOCABULARY).collect():
+            known[row.word] += row["count"]
     total = sum(known.values())
-    totals = {v: sum(c.values()) + len(known) for v, c in found.items()}
-    odds = {w: math.log((found["block"][w] + 1) / totals["block"]) - math.log((found["allow"][w] + 1) / totals["allow"]) for w in known}
-    words = {w: math.log(c / total) for w, c in known.items() if len(w) > 1}
-    return UrlModel(words, max(map(len, words), default=1), odds)
+    return UrlModel({w: math.log(c / total) for w, c in known.items() if len(w) > 1}, -math.log(total), odds)
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel) -> DataFrame:

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from mercato.llm.url_filter import fit_url_model, judge_urls
+from mercato.llm.url_filter import fit_url_model, judge_urls, most_common
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 URLS = [
@@ -79,3 +79,27 @@ def test_unseen_urls(model):
     wanted = ["https://citylibrary.example.com/en/5", "http://sciencejournal.example.org/docs", "https://musicschool.example.org/de/3", "http://weather.example.com/"]
     scores = [[model.blocked(model.tokens(*parts(u))) for u in urls] for urls in (unwanted, wanted)]
     assert min(scores[0]) > 0.5 > max(scores[1])
+
+
+def test_words_of_page_texts_stay_whole(spark):
+    """Made-up pages; the words hold others that speak for blocking."""
+    html = "<style>.x{}</style><p>The nomads <b>met</b> pokerface&nbsp;and the nomads <script>var scripted</script></p>"
+    table = spark.createDataFrame([(1, "http://nomads.example.org/en/5", html), (2, "http://a.example.org/", None)], "page_id long, url string, html string")
+    model = fit_url_model(table)
+    assert [model.split(w) for w in ("nomads", "pokerface", "onlinecasinobonus")] == [["nomads"], ["pokerface"], ["online", "casino", "bonus"]]
+    assert not {"scripted", "style", "nbsp"} & set(model.words)
+    assert [r.verdict for r in judge_urls(table, {}, model).collect()] == ["allow", "allow"]
+
+
+def test_neutral_parts_do_not_matter(model):
+    """URLs made up for the test."""
+    for site in ("spam-farm.example", "cheap-pills.example", "city-library.example"):
+        scores = {model.blocked(model.tokens(f"{start}{site}.com", path)) for start in ("", "www.", "m.", "blog.") for path in ("/", "/en/5", "/de/7.html")}
+        assert len(scores) == 1 and (scores.pop() > 0.5) == ("library" not in site)
+
+
+def test_the_most_common_words_are_kept(spark):
+    words = spark.createDataFrame([(f"w{k}", 3 if k < 5 else 2 if k < 1005 else 1) for k in range(3000)], "word string, count long")
+    kept = [r["count"] for r in most_common(words, 505).collect()]
+    assert kept.count(3) == 5 and kept.count(2) == pytest.approx(500, abs=80) and kept.count(1) == 0
+    assert most_common(words, 3000).count() == 3000
