@@ -13,15 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.language_id import UNKNOWN, fit_language_model, language_of
+from mercato.llm.language_id import UNKNOWN, fit_letter_pairs, language_of, likeness_of, train_network, training_sample
 from mercato.llm.line_dedup import drop_repeated_lines
 from mercato.llm.near_dedup import near_duplicates
 from mercato.llm.packing import pack_documents
 from mercato.llm.personal_data import redacted
 from mercato.llm.tables import written
 
-#: Below this score no language stands out; even shares would give 1 / number of languages.
-LEAST_LANGUAGE_SCORE = 0.4
+#: Below this a text is nearer to letters in random order than to labelled text, however many languages are labelled.
+LEAST_LIKENESS = 0.5
 SHARED_LINE_DOCUMENTS = 10
 
 
@@ -34,9 +34,16 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language is recognised; ``lang`` becomes what was recognised."""
-    found = docs.withColumn("_found", language_of(F.col("text"), fit_language_model(docs)))
-    kept = found.where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE))
+    """Drop documents unlike all labelled text; ``lang`` becomes what was recognised.
+
+    Without labelled text nothing can be recognised, and all documents stay as they are.
+    """
+    sample = training_sample(docs)
+    if not sample.languages:
+        return docs
+    like = docs.where(likeness_of(F.col("text"), fit_letter_pairs(sample)) >= LEAST_LIKENESS)
+    found = like.withColumn("_found", language_of(F.col("text"), train_network(*sample)))
+    kept = found.where(F.col("_found.lang_pred") != UNKNOWN)
     return kept.withColumn("lang", F.col("_found.lang_pred")).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

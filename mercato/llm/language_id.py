@@ -163,8 +163,16 @@ def read_words(network: Network, words: Sequence[bytes]) -> np.ndarray:
     return found
 
 
-def fit_language_model(docs: DataFrame, each: int = 150) -> Network:
-    """Train on a sample of about ``each`` documents of every language in ``lang``, whatever the size of ``docs``.
+class Sample(NamedTuple):
+    """Words of labelled texts, the number of each word's language, and the languages."""
+
+    words: list[bytes]
+    labels: list[int]
+    languages: list[str]
+
+
+def training_sample(docs: DataFrame, each: int = 150) -> Sample:
+    """Words of about ``each`` documents of every language in ``lang``, whatever the size of ``docs``.
 
     Rows without text or language teach nothing. ``docs`` needs doc_id, text
     and lang; only text and lang are learnt from.
@@ -177,7 +185,54 @@ def fit_language_model(docs: DataFrame, each: int = 150) -> Network:
         own = letter_runs(row.text)
         words += own
         labels += [languages.index(row.lang)] * len(own)
-    return train_network(words, labels, languages) if words else train_network([], [], [])
+    return Sample(words, labels, languages if words else [])
+
+
+def fit_language_model(docs: DataFrame, each: int = 150) -> Network:
+    """Train on a ``training_sample`` of the documents."""
+    return train_network(*training_sample(docs, each))
+
+
+class LetterPairs(NamedTuple):
+    """Log-probability of each byte after another in words, and its means over known text and over letters in random order."""
+
+    logs: np.ndarray
+    known: float
+    mixed: float
+
+    def likeness(self, text: str) -> float | None:
+        """1 for text like the known one, 0 for letters in random order; None without letters."""
+        codes = np.frombuffer(b" " + text.lower().encode().translate(_LETTERS) + b" ", np.uint8)
+        inside = (codes[:-1] != 32) | (codes[1:] != 32)
+        if not inside.any():
+            return None
+        mean = float(self.logs[codes[:-1][inside], codes[1:][inside]].mean(dtype=np.float64))
+        return (mean - self.mixed) / (self.known - self.mixed)
+
+
+def fit_letter_pairs(sample: Sample) -> LetterPairs:
+    """Learn from words of any number of languages, one at least; each language weighs the same."""
+    own: list[list[bytes]] = [[] for _ in sample.languages]
+    for word, label in zip(sample.words, sample.labels):
+        own[label].append(word)
+    counts = np.zeros(1 << 16)
+    for words in filter(None, own):
+        codes = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
+        counts += np.bincount(codes[:-1] * 256 + codes[1:], minlength=1 << 16) / (len(codes) - 1)
+    counts = counts.reshape(256, 256) * (sum(map(len, sample.words)) / counts.sum())
+    share = counts.sum(0) / counts.sum()
+    smooth = counts + share + 1 / 256  # pairs never seen are as likely as their second byte allows
+    logs = np.log(smooth / smooth.sum(1, keepdims=True)).astype(np.float32)
+    return LetterPairs(logs, float((counts * logs).sum() / counts.sum()), float(share @ logs @ share))
+
+
+def likeness_of(text: Column, pairs: LetterPairs) -> Column:
+    """``LetterPairs.likeness`` of a text column; null for texts that are null or have no letter."""
+
+    def compare(texts: pa.Array) -> pa.Array:
+        return pa.array([pairs.likeness(t) if t else None for t in (x.as_py() for x in texts)], pa.float64())
+
+    return F.arrow_udf(compare, "double")(text)
 
 
 class _Reader:

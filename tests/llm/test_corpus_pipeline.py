@@ -32,3 +32,14 @@ def test_odd_rows_and_empty_tables_pass_all_stages(spark, data_root):
         for _, stage in corpus_pipeline.STAGES:
             table = corpus_pipeline.written(stage(spark, table, folder), "test-odd")
         table.count()
+
+
+@pytest.mark.parametrize("labelled", [[], ["en"], ["en", "de"], ["de", "en", "es", "fr"]])
+def test_documents_are_kept_whatever_number_of_languages_is_labelled(spark, data_root, labelled):
+    """The last row is letters in random order, made up for the test."""
+    documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").where("length(text) > 200")
+    own = documents.where(documents.lang.isin(labelled)) if labelled else documents.selectExpr("doc_id", "text", "cast(null as string) lang", "source", "n_chars")
+    noise = spark.createDataFrame([(-1, "xqzjv kwpfq zzxcv bnmqw vkjxq pwzgk " * 9, None, None, None)], documents.schema)
+    table = own.union(noise)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").select("doc_id").collect()}
+    assert kept == {r.doc_id for r in table.collect()} - ({-1} if labelled else set())
