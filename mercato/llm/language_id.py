@@ -23,8 +23,9 @@ UNKNOWN = "und"
 UNITS = 16
 #: Longer runs of letters are read in parts of this many bytes.
 LONGEST_WORD = 32
-#: Documents beyond this length are left out of the training sample; all are labelled.
+#: Of a longer text, the training sample takes this many characters in stretches from start to end.
 TRAINING_CHARACTERS = 20_000
+STRETCHES = 40
 KNOWN_WORDS = 100_000
 READ_AT_ONCE = 1024
 _LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -163,6 +164,13 @@ def read_words(network: Network, words: Sequence[bytes]) -> np.ndarray:
     return found
 
 
+def _shortened(text: Column) -> Column:
+    """The text, or evenly spaced stretches of it if it is long."""
+    step = F.floor(F.length(text) / STRETCHES).cast("int")
+    stretches = [F.substr(text, step * k + 1, F.lit(TRAINING_CHARACTERS // STRETCHES)) for k in range(STRETCHES)]
+    return F.when(F.length(text) <= TRAINING_CHARACTERS, text).otherwise(F.concat_ws(" ", *stretches))
+
+
 class Sample(NamedTuple):
     """Words of labelled texts, the number of each word's language, and the languages."""
 
@@ -177,8 +185,9 @@ def training_sample(docs: DataFrame, each: int = 150) -> Sample:
     Rows without text or language teach nothing. ``docs`` needs doc_id, text
     and lang; only text and lang are learnt from.
     """
-    usable = docs.select("doc_id", "text", "lang").where(F.length("text") <= TRAINING_CHARACTERS)
-    rows = balanced_sample(usable, "lang", "doc_id", each).orderBy("doc_id", "lang", "text").collect()  # a few megabytes
+    usable = docs.select("doc_id", "text", "lang").where(F.col("text").isNotNull())
+    drawn = balanced_sample(usable, "lang", "doc_id", each).withColumn("text", _shortened(F.col("text")))
+    rows = drawn.orderBy("doc_id", "lang", "text").collect()  # a few megabytes for each language
     languages = sorted({r.lang for r in rows})
     words, labels = [], []
     for row in rows:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from mercato.llm.language_id import UNKNOWN, fit_language_model, identify_languages, read_words, train_network
+from mercato.llm.language_id import UNKNOWN, fit_language_model, identify_languages, read_words, train_network, training_sample
 from tests.llm.texts import ODD, frame
 
 
@@ -38,6 +38,15 @@ def test_nothing_to_learn(spark):
     assert identify_languages(docs.limit(0), fit_language_model(docs.limit(0))).count() == 0
 
 
+def test_languages_of_long_documents_are_learnt(spark):
+    """The last language is that of one long text only, and changes its words halfway."""
+    rows = [(k, "wald haus baum und der", "de") for k in range(20)] + [(99, "rue eau " * 20_000 + "oiseau quai " * 20_000, "fr")]
+    sample = training_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sample.languages == ["de", "fr"]
+    french = [w for w, label in zip(sample.words, sample.labels) if label == 1]
+    assert {b"rue", b"eau", b"oiseau", b"quai"} <= set(french) and sum(map(len, french)) <= 20_000
+
+
 def test_slopes_match_finite_differences():
     """Backpropagation through time against small steps of the weights."""
     from mercato.llm import language_id as m
