@@ -125,6 +125,46 @@ def new_vs_returning_revenue(t: Marketplace) -> DataFrame:
     )
 
 
+def revenue_growth_drivers(t: Marketplace) -> DataFrame:
+    """Each month's revenue change split into more buyers, more orders per buyer and larger orders.
+
+    Revenue is the product of those three factors, so the logarithm of its
+    ratio to the month before is the sum of theirs. Each factor gets the share
+    of the change that its logarithm has in that sum; the shares add up to the
+    change. Only orders with units and a known person count. Orders are reduced
+    to one row per person and month before people are counted.
+    """
+    orders = t.delivered_with_person("order_purchase_timestamp").join(t.unit_totals(), "order_id")
+    monthly = (
+        orders.groupBy(purchase_month().alias("month"), "customer_unique_id")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("buyers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    )
+    by_month = Window.orderBy("month")
+    series = month_spine(t).join(monthly, "month", "left").select(
+        "month",
+        F.coalesce("buyers", F.lit(0)).cast("long").alias("buyers"),
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("revenue", _zero()).cast(MONEY).alias("revenue"),
+    )
+    change = (F.col("revenue") - F.lag("revenue").over(by_month)).cast(MONEY)
+    now, before = F.col("revenue").cast("double"), F.lag("revenue").over(by_month).cast("double")
+    weight = F.when(now == before, now).otherwise(change.cast("double") / F.ln(now / before))
+
+    def effect(factor):
+        value = weight * F.ln(factor / F.lag(factor).over(by_month))
+        return F.when((now != 0) & (before != 0), F.round(value, 2))
+
+    return series.select(
+        "*",
+        change.alias("revenue_change"),
+        effect(F.col("buyers").cast("double")).alias("buyers_effect"),
+        effect(F.try_divide(F.col("orders").cast("double"), F.col("buyers"))).alias("frequency_effect"),
+        effect(F.try_divide(now, F.col("orders"))).alias("order_value_effect"),
+    ).orderBy("month")
+
+
 # ---- growth by segment -------------------------------------------------------
 
 

@@ -99,3 +99,28 @@ STATE_REVENUE_GROWTH_SQL = _segment_growth_sql(
       JOIN purchase_units u ON u.order_id = d.order_id""",
     "customer_state",
 )
+
+REVENUE_GROWTH_DRIVERS_SQL = f"""
+WITH {clean_ctes()},
+u AS (SELECT order_id, sum(price + freight_value) AS revenue FROM purchase_units GROUP BY 1),
+m AS (
+  SELECT {month_of(TS)} AS month, count(DISTINCT customer_unique_id) AS buyers, count(*) AS orders, sum(revenue) AS revenue
+  FROM delivered_person JOIN u USING (order_id) GROUP BY 1),
+s AS (
+  SELECT spine.month, coalesce(buyers, 0) AS buyers, coalesce(orders, 0) AS orders,
+         CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS revenue
+  FROM spine LEFT JOIN m USING (month)),
+l AS (
+  SELECT *, lag(buyers) OVER w AS b0, lag(orders) OVER w AS o0, lag(revenue) OVER w AS r0
+  FROM s WINDOW w AS (ORDER BY month)),
+k AS (
+  SELECT *, CASE WHEN revenue = r0 THEN CAST(revenue AS DOUBLE)
+                 ELSE CAST(revenue - r0 AS DOUBLE) / ln(CAST(revenue AS DOUBLE) / CAST(r0 AS DOUBLE)) END AS weight
+  FROM l WHERE revenue <> 0 AND r0 <> 0)
+SELECT l.month, CAST(l.buyers AS BIGINT) AS buyers, CAST(l.orders AS BIGINT) AS orders, l.revenue,
+       CAST(l.revenue - l.r0 AS DECIMAL(38,2)) AS revenue_change,
+       round(weight * ln(CAST(l.buyers AS DOUBLE) / l.b0), 2) AS buyers_effect,
+       round(weight * ln((CAST(l.orders AS DOUBLE) / l.buyers) / (CAST(l.o0 AS DOUBLE) / l.b0)), 2) AS frequency_effect,
+       round(weight * ln((CAST(l.revenue AS DOUBLE) / l.orders) / (CAST(l.r0 AS DOUBLE) / l.o0)), 2) AS order_value_effect
+FROM l LEFT JOIN k USING (month) ORDER BY month
+"""

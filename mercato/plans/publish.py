@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -23,7 +23,7 @@ def _filesystem(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a published folder (with its success marker) is at ``path``."""
-    fs, p = _filesystem(spark, path.rstrip("/") + "/_SUCCESS")
+    fs, p = filesystem(spark, path.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(p))
 
 
@@ -40,11 +40,11 @@ def publish(df: DataFrame, path: str, attempts: str) -> int | None:
     attempt = f"{attempts.rstrip('/')}/{uuid.uuid4().hex}"
     rows = Observation("published_rows")
     df.observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(attempt)
-    fs, target = _filesystem(spark, path)
+    fs, target = filesystem(spark, path)
     parent = target.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    _, source = _filesystem(spark, attempt)
+    _, source = filesystem(spark, attempt)
     if not fs.rename(source, target):
         if exists(spark, path):
             return None

@@ -1,14 +1,37 @@
-"""Every report as a job over a folder holding ``<table>.parquet`` for the five tables.
+"""Every report as a job over a folder holding ``<table>.parquet`` for each table.
 
-Each function takes a session and the folder and returns the report with its
+Each job takes a session and the folder and returns the report with its
 default parameters, as a lazy DataFrame.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import approx, audits, categories, cohorts, customers, quality, revenue, sellers
+from mercato.operators import (
+    approx,
+    audits,
+    backlog,
+    baskets,
+    categories,
+    cohorts,
+    customers,
+    forecast,
+    graph,
+    models,
+    payments,
+    quality,
+    repeat,
+    revenue,
+    reviews,
+    risk,
+    risk_backtest,
+    segments,
+    sellers,
+)
 from mercato.plans.publish import publish
 from mercato.session import scratch_folder
 from mercato.sources import tables
@@ -19,232 +42,86 @@ def _t(spark: SparkSession, folder: str) -> Marketplace:
     return Marketplace.from_folder(spark, folder)
 
 
-# ---- quality -----------------------------------------------------
-
-
-def identity_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """quality.identity_cardinality with its defaults."""
-    return quality.identity_cardinality(_t(spark, folder))
+def _report(build: Callable[..., DataFrame], *records: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The job for a report over the marketplace tables and any named order-record tables."""
 
+    @wraps(build)
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return build(_t(spark, folder), *[_records(spark, folder, name) for name in records])
 
-def monthly_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    """quality.monthly_completeness with its defaults."""
-    return quality.monthly_completeness(_t(spark, folder))
+    return job
 
 
-def freight_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    """quality.freight_consistency with its defaults."""
-    return quality.freight_consistency(_t(spark, folder))
+def _records(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return tables.read_raw(spark, f"{folder.rstrip('/')}/{name}.parquet", name)
 
 
-def freight_audit_by_grain(spark: SparkSession, folder: str) -> DataFrame:
-    """quality.freight_audit_by_grain with its defaults."""
-    return quality.freight_audit_by_grain(_t(spark, folder))
-
+# ---- quality -----------------------------------------------------
 
-def analysis_cutoff_month(spark: SparkSession, folder: str) -> DataFrame:
-    """quality.analysis_cutoff_month with its defaults."""
-    return quality.analysis_cutoff_month(_t(spark, folder))
+identity_cardinality = _report(quality.identity_cardinality)
+monthly_completeness = _report(quality.monthly_completeness)
+freight_consistency = _report(quality.freight_consistency)
+freight_audit_by_grain = _report(quality.freight_audit_by_grain)
+analysis_cutoff_month = _report(quality.analysis_cutoff_month)
 
 # ---- customers ---------------------------------------------------
 
-
-def customer_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    """customers.customer_frequency with its defaults."""
-    return customers.customer_frequency(_t(spark, folder))
-
-
-def frequency_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """customers.frequency_distribution with its defaults."""
-    return customers.frequency_distribution(_t(spark, folder))
-
-
-def repeat_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    """customers.repeat_rate_by_state with its defaults."""
-    return customers.repeat_rate_by_state(_t(spark, folder))
-
-
-def repeat_buyer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """customers.repeat_buyer_summary with its defaults."""
-    return customers.repeat_buyer_summary(_t(spark, folder))
-
-
-def customer_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    """customers.customer_share_by_state with its defaults."""
-    return customers.customer_share_by_state(_t(spark, folder))
-
-
-def customer_rfm_base(spark: SparkSession, folder: str) -> DataFrame:
-    """customers.customer_rfm_base with its defaults."""
-    return customers.customer_rfm_base(_t(spark, folder))
-
-
-def recency_anchor(spark: SparkSession, folder: str) -> DataFrame:
-    """customers.recency_anchor with its defaults."""
-    return customers.recency_anchor(_t(spark, folder))
-
-
-def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """customers.rfm_segments with its defaults."""
-    return customers.rfm_segments(_t(spark, folder))
-
-
-def rfm_grade_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """customers.rfm_grade_summary with its defaults."""
-    return customers.rfm_grade_summary(_t(spark, folder))
-
-
-def rfm_grade_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    """customers.rfm_grade_by_state with its defaults."""
-    return customers.rfm_grade_by_state(_t(spark, folder))
-
-
-def second_purchase_gap(spark: SparkSession, folder: str) -> DataFrame:
-    """customers.second_purchase_gap with its defaults."""
-    return customers.second_purchase_gap(_t(spark, folder))
-
-
-def monthly_active_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    """customers.monthly_active_buyers with its defaults."""
-    return customers.monthly_active_buyers(_t(spark, folder))
+customer_frequency = _report(customers.customer_frequency)
+frequency_distribution = _report(customers.frequency_distribution)
+repeat_rate_by_state = _report(customers.repeat_rate_by_state)
+repeat_buyer_summary = _report(customers.repeat_buyer_summary)
+customer_share_by_state = _report(customers.customer_share_by_state)
+customer_rfm_base = _report(customers.customer_rfm_base)
+recency_anchor = _report(customers.recency_anchor)
+rfm_segments = _report(customers.rfm_segments)
+rfm_grade_summary = _report(customers.rfm_grade_summary)
+rfm_grade_by_state = _report(customers.rfm_grade_by_state)
+second_purchase_gap = _report(customers.second_purchase_gap)
+monthly_active_buyers = _report(customers.monthly_active_buyers)
 
 # ---- cohorts -----------------------------------------------------
 
-
-def first_purchase(spark: SparkSession, folder: str) -> DataFrame:
-    """cohorts.first_purchase with its defaults."""
-    return cohorts.first_purchase(_t(spark, folder))
-
-
-def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """cohorts.customer_activity with its defaults."""
-    return cohorts.customer_activity(_t(spark, folder))
-
-
-def cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """cohorts.cohort_sizes with its defaults."""
-    return cohorts.cohort_sizes(_t(spark, folder))
-
-
-def retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """cohorts.retention_matrix with its defaults."""
-    return cohorts.retention_matrix(_t(spark, folder))
-
-
-def observed_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    """cohorts.observed_offsets with its defaults."""
-    return cohorts.observed_offsets(_t(spark, folder))
-
-
-def weighted_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """cohorts.weighted_retention with its defaults."""
-    return cohorts.weighted_retention(_t(spark, folder))
-
-
-def mature_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """cohorts.mature_cohort_retention with its defaults."""
-    return cohorts.mature_cohort_retention(_t(spark, folder))
-
-
-def unweighted_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """cohorts.unweighted_retention with its defaults."""
-    return cohorts.unweighted_retention(_t(spark, folder))
-
-
-def new_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """cohorts.new_customers_by_month with its defaults."""
-    return cohorts.new_customers_by_month(_t(spark, folder))
-
-
-def cohort_revenue_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """cohorts.cohort_revenue_matrix with its defaults."""
-    return cohorts.cohort_revenue_matrix(_t(spark, folder))
+first_purchase = _report(cohorts.first_purchase)
+customer_activity = _report(cohorts.customer_activity)
+cohort_sizes = _report(cohorts.cohort_sizes)
+retention_matrix = _report(cohorts.retention_matrix)
+observed_offsets = _report(cohorts.observed_offsets)
+weighted_retention = _report(cohorts.weighted_retention)
+mature_cohort_retention = _report(cohorts.mature_cohort_retention)
+unweighted_retention = _report(cohorts.unweighted_retention)
+new_customers_by_month = _report(cohorts.new_customers_by_month)
+cohort_revenue_matrix = _report(cohorts.cohort_revenue_matrix)
 
 # ---- revenue -----------------------------------------------------
 
-
-def month_spine(spark: SparkSession, folder: str) -> DataFrame:
-    """revenue.month_spine with its defaults."""
-    return revenue.month_spine(_t(spark, folder))
-
-
-def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """revenue.monthly_revenue with its defaults."""
-    return revenue.monthly_revenue(_t(spark, folder))
-
-
-def gap_filled_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """revenue.gap_filled_revenue with its defaults."""
-    return revenue.gap_filled_revenue(_t(spark, folder))
-
-
-def revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """revenue.revenue_growth with its defaults."""
-    return revenue.revenue_growth(_t(spark, folder))
-
-
-def yoy_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """revenue.yoy_revenue_growth with its defaults."""
-    return revenue.yoy_revenue_growth(_t(spark, folder))
-
-
-def new_vs_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """revenue.new_vs_returning_revenue with its defaults."""
-    return revenue.new_vs_returning_revenue(_t(spark, folder))
+month_spine = _report(revenue.month_spine)
+monthly_revenue = _report(revenue.monthly_revenue)
+gap_filled_revenue = _report(revenue.gap_filled_revenue)
+revenue_growth = _report(revenue.revenue_growth)
+yoy_revenue_growth = _report(revenue.yoy_revenue_growth)
+new_vs_returning_revenue = _report(revenue.new_vs_returning_revenue)
+category_revenue_growth = _report(revenue.category_revenue_growth)
+state_revenue_growth = _report(revenue.state_revenue_growth)
+revenue_growth_drivers = _report(revenue.revenue_growth_drivers)
 
 # ---- categories --------------------------------------------------
 
-
-def category_economics(spark: SparkSession, folder: str) -> DataFrame:
-    """categories.category_economics with its defaults."""
-    return categories.category_economics(_t(spark, folder))
-
-
-def delivery_sla(spark: SparkSession, folder: str) -> DataFrame:
-    """categories.delivery_sla with its defaults."""
-    return categories.delivery_sla(_t(spark, folder))
-
-
-def category_freight_and_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """categories.category_freight_and_delivery with its defaults."""
-    return categories.category_freight_and_delivery(_t(spark, folder))
-
-
-def late_delivery_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """categories.late_delivery_by_category with its defaults."""
-    return categories.late_delivery_by_category(_t(spark, folder))
-
-
-def delivery_sla_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    """categories.delivery_sla_by_state with its defaults."""
-    return categories.delivery_sla_by_state(_t(spark, folder))
+category_economics = _report(categories.category_economics)
+delivery_sla = _report(categories.delivery_sla)
+category_freight_and_delivery = _report(categories.category_freight_and_delivery)
+late_delivery_by_category = _report(categories.late_delivery_by_category)
+delivery_sla_by_state = _report(categories.delivery_sla_by_state)
+delivery_promise_slack = _report(categories.delivery_promise_slack)
 
 # ---- sellers -----------------------------------------------------
 
-
-def seller_base(spark: SparkSession, folder: str) -> DataFrame:
-    """sellers.seller_base with its defaults."""
-    return sellers.seller_base(_t(spark, folder))
-
-
-def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """sellers.seller_performance with its defaults."""
-    return sellers.seller_performance(_t(spark, folder))
-
-
-def seller_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """sellers.seller_concentration with its defaults."""
-    return sellers.seller_concentration(_t(spark, folder))
-
-
-def seller_delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """sellers.seller_delivery_profile with its defaults."""
-    return sellers.seller_delivery_profile(_t(spark, folder))
-
-
-def seller_speed_vs_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """sellers.seller_speed_vs_volume with its defaults."""
-    return sellers.seller_speed_vs_volume(_t(spark, folder))
+seller_base = _report(sellers.seller_base)
+seller_performance = _report(sellers.seller_performance)
+seller_concentration = _report(sellers.seller_concentration)
+seller_delivery_profile = _report(sellers.seller_delivery_profile)
+seller_speed_vs_volume = _report(sellers.seller_speed_vs_volume)
+seller_cohort_retention = _report(sellers.seller_cohort_retention)
+cancellation_trend_by_seller = _report(sellers.cancellation_trend_by_seller)
 
 
 # ---- windowed reports ------------------------------------------------
@@ -305,15 +182,8 @@ def load_merchants(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- audits ------------------------------------------------------
 
-
-def input_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """audits.input_profile with its defaults."""
-    return audits.input_profile(_t(spark, folder))
-
-
-def referential_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """audits.referential_integrity_audit with its defaults."""
-    return audits.referential_integrity_audit(_t(spark, folder))
+input_profile = _report(audits.input_profile)
+referential_integrity_audit = _report(audits.referential_integrity_audit)
 
 
 def orphan_unit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,37 +191,16 @@ def orphan_unit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(audits.orphan_unit_quarantine(_t(spark, folder)), "orphan-units")
 
 
-def purchase_timeline_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """audits.purchase_timeline_audit with its defaults."""
-    return audits.purchase_timeline_audit(_t(spark, folder))
-
-
-def status_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    """audits.status_vocabulary with its defaults."""
-    return audits.status_vocabulary(_t(spark, folder))
+purchase_timeline_audit = _report(audits.purchase_timeline_audit)
+status_vocabulary = _report(audits.status_vocabulary)
 
 
 # ---- approx ------------------------------------------------------
 
-
-def approx_identity_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """approx.approx_identity_cardinality with its defaults."""
-    return approx.approx_identity_cardinality(_t(spark, folder))
-
-
-def approx_monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    """approx.approx_monthly_buyers with its defaults."""
-    return approx.approx_monthly_buyers(_t(spark, folder))
-
-
-def approx_delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """approx.approx_delivery_days_quantiles with its defaults."""
-    return approx.approx_delivery_days_quantiles(_t(spark, folder))
-
-
-def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """approx.approx_top_products with its defaults."""
-    return approx.approx_top_products(_t(spark, folder))
+approx_identity_cardinality = _report(approx.approx_identity_cardinality)
+approx_monthly_buyers = _report(approx.approx_monthly_buyers)
+approx_delivery_days_quantiles = _report(approx.approx_delivery_days_quantiles)
+approx_top_products = _report(approx.approx_top_products)
 
 
 # ---- batch and validation ------------------------------------------------
@@ -371,78 +220,39 @@ def validation_suite(spark: SparkSession, folder: str) -> DataFrame:
     return run_validation_suite(_t(spark, folder), scratch_folder(spark, "validation"))
 
 
-# ---- graph ---------------------------------------------------------------
-
-
-def buyer_seller_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Connected groups of people and sellers linked by delivered purchases."""
-    from mercato.operators import graph
-
-    return graph.buyer_seller_components(_t(spark, folder))
-
-
-def rfm_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """k-means segments (k = 4) over standardised recency, frequency and spend."""
-    from mercato.operators import segments
-
-    return segments.rfm_kmeans_segments(_t(spark, folder))
-
-
-def category_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Month-over-month delivered revenue per product category."""
-    return revenue.category_revenue_growth(_t(spark, folder))
-
-
-def state_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Month-over-month delivered revenue per customer region."""
-    return revenue.state_revenue_growth(_t(spark, folder))
-
-
-def delivery_promise_slack(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered orders per region by days between arrival and the promised date."""
-    return categories.delivery_promise_slack(_t(spark, folder))
-
-
-def seller_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Sellers still selling n months after their first delivered sale."""
-    return sellers.seller_cohort_retention(_t(spark, folder))
-
-
-def cancellation_trend_by_seller(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly cancellation rate of sellers with at least ten orders."""
-    return sellers.cancellation_trend_by_seller(_t(spark, folder))
-
-
-def delivery_days_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted delivery days for delivered orders of the three months before the last one."""
-    from mercato.operators import models
-
-    return models.delivery_days_model(_t(spark, folder))
-
-
-def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Seasonal orders forecast per category for the three months after the analysis window."""
-    from mercato.operators import forecast
+# ---- models, groups and baskets ------------------------------------------
 
-    return forecast.category_demand_forecast(_t(spark, folder))
+buyer_seller_components = _report(graph.buyer_seller_components)
+rfm_kmeans_segments = _report(segments.rfm_kmeans_segments)
+delivery_days_model = _report(models.delivery_days_model)
+category_demand_forecast = _report(forecast.category_demand_forecast)
+category_forecast_backtest = _report(forecast.category_forecast_backtest)
+cancellation_risk_model = _report(risk.cancellation_risk_model)
+repeat_purchase_model = _report(repeat.repeat_purchase_model)
+product_pair_counts = _report(baskets.product_pair_counts)
+cross_sell_within_72h = _report(baskets.cross_sell_within)
 
 
-def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Probability of cancellation for every open order, learnt from closed orders."""
-    from mercato.operators import risk
+# ---- order records: status changes, payments and reviews -------------------
 
-    return risk.cancellation_risk_model(_t(spark, folder))
+cancellation_by_payment = _report(payments.cancellation_by_payment, "payments")
+review_score_by_delay = _report(reviews.review_score_by_delay, "reviews")
+return_after_first_order = _report(reviews.return_after_first_order, "reviews")
 
 
-def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Likelihood of a second delivered order for every one-time buyer."""
-    from mercato.operators import repeat
+def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders standing in each open status at the end of every day."""
+    return backlog.daily_order_backlog(_records(spark, folder, "status_changes"))
 
-    return repeat.repeat_purchase_model(_t(spark, folder))
 
+def cancellation_risk_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellation risk of the orders open at past month starts, beside how they ended."""
+    return risk_backtest.cancellation_risk_backtest(
+        _records(spark, folder, "status_changes"), _records(spark, folder, "payments")
+    )
 
-def category_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """The category forecast made three months before the last complete month, beside the actual orders."""
-    from mercato.operators import forecast
 
-    return forecast.category_forecast_backtest(_t(spark, folder))
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the orders whose payments don't match their units to a table of their own and return them."""
+    mismatches = payments.payment_reconciliation(_records(spark, folder, "payments"), _t(spark, folder).purchase_units)
+    return _stored(mismatches, "payment-mismatches")

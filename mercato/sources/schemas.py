@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw marketplace tables.
+"""Declared schemas of the five raw marketplace tables and the three order-record tables.
 
 Reading with these schemas (never inferring) keeps timestamps zone-free
 (TIMESTAMP_NTZ), money exact (DECIMAL(18,2)) and zip prefixes as text.
@@ -7,6 +7,7 @@ Reading with these schemas (never inferring) keeps timestamps zone-free
 from pyspark.sql.types import (
     DecimalType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -77,6 +78,36 @@ RAW_SCHEMAS = {
     "merchants": MERCHANTS,
 }
 
+STATUS_CHANGES = _schema(
+    ("order_id", StringType(), False),
+    ("change_no", IntegerType(), False),
+    ("order_status", StringType(), False),
+    ("changed_at", TimestampNTZType(), False),
+)
+
+PAYMENTS = _schema(
+    ("order_id", StringType(), False),
+    ("payment_no", IntegerType(), False),
+    ("payment_type", StringType(), True),
+    ("installments", IntegerType(), True),
+    ("amount", MONEY, False),
+    ("paid_at", TimestampNTZType(), False),
+)
+
+REVIEWS = _schema(
+    ("review_id", LongType(), False),
+    ("order_id", StringType(), False),
+    ("review_score", IntegerType(), True),
+    ("created_at", TimestampNTZType(), False),
+)
+
+# What happened to each order after it was placed; read only by the reports that need them.
+RECORD_SCHEMAS = {
+    "status_changes": STATUS_CHANGES,
+    "payments": PAYMENTS,
+    "reviews": REVIEWS,
+}
+
 # Raw table name -> the columns whose values identify a row.
 KEYS = {
     "purchases": ("order_id",),

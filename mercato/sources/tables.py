@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.time import month_start
-from mercato.sources.schemas import RAW_SCHEMAS
+from mercato.sources.schemas import RAW_SCHEMAS, RECORD_SCHEMAS
 
 DELIVERED = "delivered"
 CANCELED = "canceled"
@@ -24,7 +24,7 @@ CANCELED = "canceled"
 
 def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema (no inference)."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    return spark.read.schema((RAW_SCHEMAS | RECORD_SCHEMAS)[name]).parquet(path)
 
 
 @dataclass(frozen=True)

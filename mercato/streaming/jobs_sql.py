@@ -36,3 +36,10 @@ STREAMING_SELLER_SALES_SQL = """
 SELECT seller_id, CAST(count(*) AS BIGINT) AS units, CAST(sum(price) AS DECIMAL(38,2)) AS total_price
 FROM purchase_units GROUP BY 1
 """
+
+STREAMING_ORDER_STATUS_SQL = """
+WITH c AS (SELECT DISTINCT order_id, change_no, lower(order_status) AS order_status, changed_at FROM status_changes)
+SELECT order_id, max_by(order_status, change_no) AS order_status, max_by(changed_at, change_no) AS changed_at,
+       CAST(count(DISTINCT change_no) AS BIGINT) AS changes
+FROM c GROUP BY 1
+"""

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("purchases", "buyers", "purchase_units", "catalog", "merchants")
+TABLES = ("purchases", "buyers", "purchase_units", "catalog", "merchants", "status_changes", "payments", "reviews")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -4,18 +4,25 @@ import pytest
 
 from mercato.operators import (
     audits_sql,
+    backlog_sql,
+    baskets_sql,
     categories_sql,
     cohorts_sql,
     customers_sql,
+    payments_sql,
     quality_sql,
     revenue_sql,
+    reviews_sql,
     sellers_sql,
 )
 from mercato.plans import reports
 from mercato.sources import tables_sql
 from tests.compare import differences
 
-SQL_MODULES = (quality_sql, customers_sql, cohorts_sql, revenue_sql, categories_sql, sellers_sql, audits_sql, tables_sql)
+SQL_MODULES = (
+    quality_sql, customers_sql, cohorts_sql, revenue_sql, categories_sql, sellers_sql, audits_sql, tables_sql,
+    backlog_sql, baskets_sql, payments_sql, reviews_sql,
+)
 
 PAIRS = sorted(
     (name[:-4].lower(), getattr(module, name))
