@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import exact_dedup, language_id, line_dedup, line_quality, near_dedup, packing, personal_data, subword_sampling, token_files, url_filter
+from mercato.llm import (
+    exact_dedup,
+    filter_audit,
+    hidden_markov,
+    language_id,
+    lexical_search,
+    line_dedup,
+    line_quality,
+    near_dedup,
+    packing,
+    personal_data,
+    subword_sampling,
+    token_files,
+    url_filter,
+)
 from mercato.session import scratch_folder
 
 #: Sites that are in or out whatever their URLs say.
@@ -91,3 +105,20 @@ def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFram
     """Digest of each document after lines found in ten or more documents are dropped."""
     clean = line_dedup.drop_repeated_lines(_documents(spark, folder), min_docs=10, min_characters=1)
     return clean.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a model learnt from four fifths of them, and under word counts alone."""
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    scored = hidden_markov.score_texts(_documents(spark, folder), ~held)
+    return scored.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes per language, in every order in which they could run."""
+    return filter_audit.audit_filters(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item."""
+    return lexical_search.search_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=50)
