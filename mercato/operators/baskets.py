@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.exact import pct
 from mercato.operators.customers import PERSON
+from mercato.session import work_root
 from mercato.sources.tables import Marketplace
 
 PAIR = ["product_a", "product_b"]
@@ -66,7 +67,8 @@ def product_pair_counts(t: Marketplace, min_orders: int = 2, large_basket: int =
     frequent = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
     lines = lines.join(frequent.select("product_id"), "product_id")
     sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("products")).where(F.col("products") > 1)
-    sized = lines.join(sizes, "order_id")
+    work_root(t.purchases.sparkSession)
+    sized = lines.join(sizes, "order_id").checkpoint()  # what is left is small, and is read several times
 
     small = _pairs(sized.where(F.col("products") <= large_basket), ["order_id"]).groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("orders")
