@@ -28,6 +28,7 @@ TRAINING_CHARACTERS = 20_000
 STRETCHES = 40
 KNOWN_WORDS = 100_000
 READ_AT_ONCE = 1024
+READ_TEXTS = 128
 _LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
@@ -50,11 +51,21 @@ class Network(NamedTuple):
 
 
 def letter_runs(text: str) -> list[bytes]:
-    """Runs of letters in lower case, as UTF-8 and cut to the longest word the network reads."""
+    """Runs of letters in lower case, as UTF-8, and long ones in parts that the network reads; no part ends inside a character."""
     words = text.lower().encode().translate(_LETTERS).split()
     if max(map(len, words), default=0) <= LONGEST_WORD:
         return words
-    return [w[k : k + LONGEST_WORD] for w in words for k in range(0, len(w), LONGEST_WORD)]
+    runs = []
+    for word in words:
+        at = 0
+        while len(word) - at > LONGEST_WORD:
+            end = at + LONGEST_WORD
+            while word[end] & 0xC0 == 0x80:  # bytes after the first of a character
+                end -= 1
+            runs.append(word[at:end])
+            at = end
+        runs.append(word[at:])
+    return runs
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -235,15 +246,6 @@ def fit_letter_pairs(sample: Sample) -> LetterPairs:
     return LetterPairs(logs, float((counts * logs).sum() / counts.sum()), float(share @ logs @ share))
 
 
-def likeness_of(text: Column, pairs: LetterPairs) -> Column:
-    """``LetterPairs.likeness`` of a text column; null for texts that are null or have no letter."""
-
-    def compare(texts: pa.Array) -> pa.Array:
-        return pa.array([pairs.likeness(t) if t else None for t in (x.as_py() for x in texts)], pa.float64())
-
-    return F.arrow_udf(compare, "double")(text)
-
-
 class _Reader:
     """A network with a bounded memory of words that it has read."""
 
@@ -263,27 +265,32 @@ class _Reader:
         return [self.known[a].sum(0, dtype=np.float64) / sum(map(len, words)) if words else None for a, words in zip(at, texts)]
 
 
-def language_of(text: Column, network: Network) -> Column:
-    """A struct of lang_pred and score for a text column.
+def language_of(text: Column, network: Network, pairs: LetterPairs | None = None) -> Column:
+    """A struct of lang_pred, score and likeness for a text column.
 
     A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if nothing could be learnt.
+    every text if nothing could be learnt. ``likeness`` is that of ``pairs``,
+    and null without them or without letters.
     """
     languages, reader = network.languages, _Reader(network)
 
     def identify(texts: pa.Array) -> pa.Array:
         rows = []
-        for at in range(0, len(texts), 512):
-            runs = [letter_runs(t) if t and any(map(str.isalpha, t)) and languages else [] for t in texts[at : at + 512].to_pylist()]
-            for mean in reader.mean_logs(runs):
+        for at in range(0, len(texts), READ_TEXTS):
+            part = texts[at : at + READ_TEXTS].to_pylist()
+            runs = [letter_runs(t) if t and any(map(str.isalpha, t)) and languages else [] for t in part]
+            for mean, t in zip(reader.mean_logs(runs), part):
+                like = pairs.likeness(t) if pairs and t else None
                 if mean is None:
-                    rows.append({"lang_pred": UNKNOWN, "score": 0.0})
+                    rows.append((UNKNOWN, 0.0, like))
                 else:
                     share = np.exp(mean - mean.max())
-                    rows.append({"lang_pred": languages[int(mean.argmax())], "score": float(share.max() / share.sum())})
-        return pa.array(rows, pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
+                    rows.append((languages[int(mean.argmax())], float(share.max() / share.sum()), like))
+        names, scores, likes = zip(*rows) if rows else ((), (), ())
+        columns = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(likes, pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "likeness"])
 
-    once = F.arrow_udf(identify, "lang_pred string, score double").asNondeterministic()  # else a filter on it reads every text again
+    once = F.arrow_udf(identify, "lang_pred string, score double, likeness double").asNondeterministic()  # else a filter on it reads every text again
     return once(text)
 
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.tables import BROADCAST_ROWS, parts, written
+from mercato.llm.tables import BROADCAST_ROWS, free_name, parts, written
 
 #: Usual size of each filter. Two bits are set for each line, so up to about ten
 #: million distinct lines few are suspected wrongly; beyond that more lines
@@ -135,13 +135,14 @@ def drop_repeated_lines(
     number = repeated.count()
     known = None
     docs = docs.drop("n_lines", "n_dropped")
+    own_id, found, clean = (free_name(docs, n) for n in ("own_id", "repeated", "clean"))
     if number <= BROADCAST_ROWS:
         known = docs.sparkSession.sparkContext.broadcast({bytes(r.digest): r.first_doc for r in repeated.collect()})
-        with_lines = docs.withColumn("repeated", F.lit(None).cast("array<struct<digest:binary,first_doc:bigint>>"))
+        with_lines = docs.withColumn(found, F.lit(None).cast("array<struct<digest:binary,first_doc:bigint>>"))
     else:
-        own = suspected.join(repeated, "digest").groupBy(F.col("doc_id").alias("own_id"))
-        own = own.agg(F.collect_list(F.struct("digest", "first_doc")).alias("repeated"))  # lines of one document
-        with_lines = docs.join(own, F.col("doc_id").eqNullSafe(F.col("own_id")), "left").drop("own_id")
+        own = suspected.join(repeated, "digest").groupBy(F.col("doc_id").alias(own_id))
+        own = own.agg(F.collect_list(F.struct("digest", "first_doc")).alias(found))  # lines of one document
+        with_lines = docs.join(own, F.col("doc_id").eqNullSafe(F.col(own_id)), "left").drop(own_id)
 
     def drop(doc_id: pa.Array, text: pa.Array, repeated: pa.Array) -> pa.Array:
         rows = []
@@ -157,6 +158,6 @@ def drop_repeated_lines(
         return pa.array(rows, pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())]))
 
     once = F.arrow_udf(drop, "text string, n_lines long, n_dropped long").asNondeterministic()  # else a filter on it reads every text again
-    clean = once(F.col("doc_id").cast("long"), "text", "repeated")
-    columns = [F.col("clean.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return with_lines.withColumn("clean", clean).select(*columns, "clean.n_lines", "clean.n_dropped")
+    columns = [F.col(f"{clean}.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    dropped = with_lines.withColumn(clean, once(F.col("doc_id").cast("long"), "text", found))
+    return dropped.select(*columns, f"{clean}.n_lines", f"{clean}.n_dropped")

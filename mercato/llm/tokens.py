@@ -2,20 +2,25 @@
 
 For a tokenizer that drops white space, the ids of a text are the ids of its
 words in a row. Most words of a corpus are repeats, so each Python worker
-encodes a word once and afterwards only copies its ids.
+encodes a word once and afterwards only copies its ids. It forgets words that
+didn't come up again when it has learnt too many, and a word with marks after
+it needs no encoding if the bare word and the marks are known.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 BATCH_TEXTS = 256
 SEPARATOR = b"0"
+#: Marks that many tokenizers encode apart from the letters or digits before them.
+MARKS = b",.;:!?)#$%&*"
 
 
 class WordEncoder:
@@ -29,10 +34,14 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cache: dict[bytes, bytes] = {}
+        self.recurred: set[bytes] = set()
         if not self._same("one two\n three", "one", "two", "three"):
             raise ValueError(f"{path}: this tokenizer doesn't encode words apart from each other")
         (self.separator_id,) = self._whole(SEPARATOR.decode())
         self.folds_case = self._same("One TWO", "one", "two")
+        # small ASCII letters need no preparation, so that a word of them can go straight to the merges
+        self.merges_letters = all(self._merge(w.encode()) == self._whole(w).tobytes() for w in ("one", "q", "ths", "winterlinesszq"))
+        self.splits_marks = all(self._same(w + m * n, w, m * n) for w in ("one", "7") for m in MARKS.decode() for n in (1, 3))
 
     def _same(self, text: str, *parts: str) -> bool:
         """Whether the text's ids are those of its parts in a row."""
@@ -42,7 +51,31 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words, many in one call with a separator of a single known id between them."""
+        """Encode new words, those that end in marks from their parts."""
+        marked = []
+        if self.splits_marks:
+            plain = set()
+            for word in words:
+                bare = word.rstrip(MARKS)
+                if bare != word and bare[-1:].isalnum():  # of bytes, so ASCII letters and digits only
+                    marked.append((word, bare, word[len(bare) :]))
+                    plain.update(marked[-1][1:])
+                else:
+                    plain.add(word)
+            words = [w for w in plain if w not in self.cache]
+        self._encode_words(words)
+        self.cache.update((word, self.cache[bare] + self.cache[marks]) for word, bare, marks in marked)
+
+    def _merge(self, word: bytes) -> bytes:
+        """Ids of a word from the tokenizer's merges alone."""
+        return array(self.dtype.char, [t.id for t in self.tokenizer.model.tokenize(word.decode())]).tobytes()
+
+    def _encode_words(self, words: list[bytes]) -> None:
+        """Encode words, many in one call with a separator of a single known id between them."""
+        if self.merges_letters:
+            merge = self._merge
+            self.cache.update((w, merge(w)) for w in words if w.isalpha() and w.islower())
+            words = [w for w in words if not (w.isalpha() and w.islower())]
         apart = [w for w in words if SEPARATOR in w]
         self.cache.update((w, self._whole(w.decode()).tobytes()) for w in apart)
         words = [w for w in words if SEPARATOR not in w]
@@ -76,7 +109,9 @@ class WordEncoder:
         split: list[list[bytes] | None] = []
         new: set[bytes] = set()
         if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
+            keep = self.recurred if len(self.recurred) < 0.75 * CACHED_WORDS else ()
+            self.cache = {w: self.cache[w] for w in keep}
+            self.recurred = set()
         for text in texts:
             raw = (text or "").encode()
             if any(s in raw for s in self.special):
@@ -85,7 +120,9 @@ class WordEncoder:
             words = self._split(raw)
             split.append(words)
             new.update(words)
-        self._learn([w for w in new if w not in self.cache])
+        unknown = [w for w in new if w not in self.cache]
+        self.recurred.update(new.difference(unknown))
+        self._learn(unknown)
         for text, words in zip(texts, split):
             if words is None:
                 yield self._whole(text)

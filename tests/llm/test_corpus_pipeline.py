@@ -43,3 +43,19 @@ def test_documents_are_kept_whatever_number_of_languages_is_labelled(spark, data
     table = own.union(noise)
     kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").select("doc_id").collect()}
     assert kept == {r.doc_id for r in table.collect()} - ({-1} if labelled else set())
+
+
+def test_identical_rows_stay_once(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    rows = [(1, "one text", "en"), (1, "one text", "en"), (1, "quite another text", "en"), (None, "one text", "en"), (None, "one text", "en")]
+    table = spark.createDataFrame([(*r, None, None) for r in rows], documents.schema)
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "one text")] * 2 + [(1, "one text"), (1, "quite another text")]
+
+
+def test_columns_of_any_name_stay(spark, data_root):
+    names = ["found", "clean", "repeated", "own_id"]
+    table = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").selectExpr("*", *(f"doc_id as {n}" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        table = corpus_pipeline.written(stage(spark, table, ""), "test-names")
+        assert table.where(" or ".join(f"{n} <> doc_id or {n} is null" for n in names)).count() == 0 < table.count()

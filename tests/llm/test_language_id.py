@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from mercato.llm.language_id import UNKNOWN, fit_language_model, identify_languages, read_words, train_network, training_sample
+from mercato.llm.language_id import UNKNOWN, fit_language_model, identify_languages, letter_runs, read_words, train_network, training_sample
 from tests.llm.texts import ODD, frame
 
 
@@ -75,3 +75,10 @@ def test_slopes_match_finite_differences():
             down = loss()
             weights[at] = before
             assert (up - down) / 2e-2 == pytest.approx(slope[at], abs=2e-3)
+
+
+def test_long_runs_are_cut_between_characters():
+    text = "a" + "é" * 50 + "中文字" * 40 + " short " + "x" * 100
+    runs = letter_runs(text)
+    assert b"".join(runs).decode() == text.replace(" ", "")
+    assert all(r.decode() and len(r) <= 32 for r in runs)
