@@ -13,12 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.language_id import UNKNOWN, fit_letter_pairs, language_of, likeness_of, train_network, training_sample
+from mercato.llm.language_id import UNKNOWN, fit_letter_pairs, language_of, train_network, training_sample
 from mercato.llm.line_dedup import drop_repeated_lines
 from mercato.llm.near_dedup import near_duplicates
 from mercato.llm.packing import pack_documents
 from mercato.llm.personal_data import redacted
-from mercato.llm.tables import written
+from mercato.llm.tables import free_name, small_side, written
 
 #: Below this a text is nearer to letters in random order than to labelled text, however many languages are labelled.
 LEAST_LIKENESS = 0.5
@@ -41,10 +41,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     sample = training_sample(docs)
     if not sample.languages:
         return docs
-    like = docs.where(likeness_of(F.col("text"), fit_letter_pairs(sample)) >= LEAST_LIKENESS)
-    found = like.withColumn("_found", language_of(F.col("text"), train_network(*sample)))
-    kept = found.where(F.col("_found.lang_pred") != UNKNOWN)
-    return kept.withColumn("lang", F.col("_found.lang_pred")).select(*(F.col(f"`{c}`") for c in docs.columns))
+    name = free_name(docs, "found")
+    found = docs.withColumn(name, language_of(F.col("text"), train_network(*sample), fit_letter_pairs(sample)))
+    kept = found.where((F.col(f"{name}.likeness") >= LEAST_LIKENESS) & (F.col(f"{name}.lang_pred") != UNKNOWN))
+    return kept.withColumn("lang", F.col(f"{name}.lang_pred")).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,9 +54,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep the document with the smallest doc_id of each group of near duplicates, and identical rows once.
+
+    Only rows whose doc_id comes up again are compared whole. Rows without a
+    doc_id belong to no group and all stay.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
     dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*columns)
+    again = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id")
+    again = small_side(written(again, "repeated-ids"))
+    once = kept.join(again, "doc_id", "left_semi").select(*columns).dropDuplicates()
+    return kept.join(again, "doc_id", "left_anti").select(*columns).unionByName(once)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
