@@ -6,7 +6,8 @@ neighbours. A document stays if enough of its words stand in content
 lines and if it passes two fixed rules: enough words, and few repeats.
 
 The field is trained on documents with a quality label, whose lines take the
-label of their document.
+label of their document, and on good documents with a bad one put into them, so
+that it also learns where content and boilerplate meet.
 """
 
 from __future__ import annotations
@@ -123,12 +124,20 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, each: int = 400) -> Chain
 
     sample = docs.select("doc_id", "text").join(small_side(written(chosen, "labelled")), "doc_id")
     sample = sample.select(F.col("quality").cast("int"), "text").mapInArrow(features, "quality int, features binary")
-    sequences = []
+    pages: tuple[list, list] = ([], [])
     for row in sorted(sample.collect()):  # a few hundred documents, a few bytes for each line
         own = np.frombuffer(row.features, np.uint8).reshape(-1, len(_STEPS)).astype(int)
         label = CONTENT if row.quality else BOILERPLATE
-        sequences += [(part, np.full(len(part), label)) for part in (own[k : k + TRAINING_LINES] for k in range(0, len(own), TRAINING_LINES))]
-    return fit_chain(sequences, FEATURES, 2)
+        pages[label].extend((part, np.full(len(part), label)) for part in (own[k : k + TRAINING_LINES] for k in range(0, len(own), TRAINING_LINES)))
+    return fit_chain([*pages[CONTENT], *pages[BOILERPLATE], *_spliced(*pages)], FEATURES, 2)
+
+
+def _spliced(good: list[tuple[np.ndarray, np.ndarray]], bad: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Good line sequences with a bad one put in at a random place, the first or last included."""
+    rng = np.random.default_rng(11)
+    for (lines, labels), (other, others) in zip(good, bad):
+        at = rng.integers(0, len(lines) + 1)
+        yield np.concatenate([lines[:at], other, lines[at:]]), np.concatenate([labels[:at], others, labels[at:]])
 
 
 def judge_documents(docs: DataFrame, chain: Chain, min_content: float = 0.5) -> DataFrame:

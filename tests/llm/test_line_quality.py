@@ -52,6 +52,20 @@ def test_held_out_labels(spark, data_root):
     assert right > 0.85
 
 
+def test_finds_the_border_in_documents_of_both_kinds(spark, data_root):
+    """Held-out good and bad documents, one after the other: their words are told apart better than by one label for all."""
+    folder = f"{data_root}/sf0.01"
+    docs, marks = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
+    model = fit_line_model(docs, marks.where("doc_id % 2 = 0"))
+    held = docs.join(marks.where("doc_id % 2 = 1 and quality is not null"), "doc_id").select("quality", "text").where("length(text) > 200").orderBy("doc_id").collect()
+    good, bad = ([r.text for r in held if r.quality == q] for q in (1, 0))
+    joined = [(k, f"{a}\n{b}") for k, (a, b) in enumerate(zip(good, bad))]
+    shares = [len(a.split()) / len(t.split()) for (_, t), a in zip(joined, good)]
+    found = [r.content_share for r in judge_documents(frame(spark, joined), model).orderBy("doc_id").collect()]
+    assert sum(0 < s < 1 for s in found) > len(found) / 2
+    assert sum(abs(f - s) for f, s in zip(found, shares)) < 0.5 * sum(min(s, 1 - s) for s in shares)
+
+
 def test_empty_table(spark):
     docs = frame(spark, [])
     assert judge_documents(docs, fit_line_model(docs, labels(spark, []))).count() == 0
