@@ -176,6 +176,8 @@ def new_customers_by_month(t: Marketplace) -> DataFrame:
 def cohort_revenue_matrix(t: Marketplace) -> DataFrame:
     """Delivered unit revenue and orders per (cohort month, months since first purchase).
 
+    Units without freight add nothing, so revenue is 0.00 where all of them lack it.
+
     Orders are first reduced to (person, month) totals, so the cohort (the
     person's earliest month, orders without units included) comes from a
     window over at most one row per calendar month per person.
@@ -192,6 +194,6 @@ def cohort_revenue_matrix(t: Marketplace) -> DataFrame:
         .groupBy("cohort_month", months_between_starts(F.col("cohort_month"), F.col("month")).alias("month_number"))
         .agg(
             F.sum("orders").cast("long").alias("orders"),
-            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
         )
     )

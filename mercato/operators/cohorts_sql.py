@@ -92,7 +92,7 @@ ORDER BY month
 COHORT_REVENUE_MATRIX_SQL = f"""{_cohort_ctes()}
 SELECT fp.cohort_month, CAST(date_diff('month', fp.cohort_month, {month_of('d.' + TS)}) AS BIGINT) AS month_number,
        CAST(count(DISTINCT d.order_id) AS BIGINT) AS orders,
-       CAST(sum(u.price + u.freight_value) AS DECIMAL(38,2)) AS revenue
+       CAST(coalesce(sum(u.price + u.freight_value), 0) AS DECIMAL(38,2)) AS revenue
 FROM delivered_person d JOIN fp USING (customer_unique_id) JOIN purchase_units u ON u.order_id = d.order_id
 GROUP BY 1, 2
 """

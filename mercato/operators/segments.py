@@ -21,6 +21,8 @@ from mercato.session import work_root
 from mercato.sources.tables import Marketplace
 
 FEATURES = ("recency_days", "frequency", "monetary_value")
+#: People nearer than this to a centre are not told apart from it.
+SAME_PLACE = 1e-9
 
 
 def standardised_rfm(t: Marketplace) -> DataFrame:
@@ -52,7 +54,11 @@ def _nearest(centres: list[list[float]]):
 
 
 def rfm_kmeans_segments(t: Marketplace, k: int = 4, seed: int = 11) -> DataFrame:
-    """Per person with spend: ``cluster`` (0..k-1) and Euclidean ``distance`` to its centre."""
+    """Per person with spend: ``cluster`` (0..k-1) and Euclidean ``distance`` to its centre.
+
+    There are fewer than ``k`` clusters only where there are fewer different
+    people: while centres are missing, the person farthest from any becomes one.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -79,7 +85,13 @@ def rfm_kmeans_segments(t: Marketplace, k: int = 4, seed: int = 11) -> DataFrame
         moved = sum(r["_moved"] for r in rows)
         present = sorted(means)
         if previous is not None and moved == 0 and len(present) == len(centres):
-            break
+            if len(centres) == k:
+                break
+            far = z.select(F.least(*_distances(centres), F.lit(float("inf"))).alias("apart"), *names).orderBy(F.desc("apart"), *names).first()
+            if far["apart"] < SAME_PLACE:
+                break
+            previous, centres = None, [*centres, [far[n] for n in names]]
+            continue
         # A centre that lost every member is dropped. No person was nearest to
         # it, so restricting both lists to the surviving centres leaves every
         # assignment as it was, only renumbered.

@@ -1,5 +1,7 @@
 """Laws the reports obey on the real-shaped tables, and brute-force checks of the non-SQL jobs."""
 
+from datetime import datetime
+
 import duckdb
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from mercato.operators import approx, categories, cohorts, customers, graph, revenue, segments, sellers
 from mercato.operators.running import descending_running_total
 from mercato.sources.tables import Marketplace
+from tests import fixture
 
 
 @pytest.fixture(scope="module")
@@ -144,6 +147,20 @@ def test_kmeans_fixed_point(t):
     assert np.allclose(d[np.arange(len(x)), own], z["distance"], atol=1e-6)
 
 
+@pytest.mark.parametrize("prices, clusters", [([10, 20, 30, 400], 4), ([10, 20, 400], 3), ([10], 1)])
+def test_kmeans_finds_rare_kinds_of_people(spark, prices, clusters):
+    """Nearly everyone spends the same, and one person each spends something else."""
+    at = datetime(2020, 1, 1)
+    spent = [prices[0]] * 300 + prices[1:]
+    market = fixture.build(
+        spark,
+        orders=[(f"o{i}", f"c{i}", f"p{i}", "SP", "delivered", at, at) for i in range(len(spent))],
+        units=[(f"o{i}", "p1", "s1", str(price), "0") for i, price in enumerate(spent)],
+    )
+    found = segments.rfm_kmeans_segments(market, k=4).collect()
+    assert {r["cluster"] for r in found} == set(range(clusters)) and all(r["distance"] < 1e-6 for r in found)
+
+
 def test_category_join_of_two_reports(t):
     both = categories.category_freight_and_delivery(t).count()
     econ = {r[0] for r in categories.category_economics(t).collect()}
