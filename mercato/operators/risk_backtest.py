@@ -19,6 +19,8 @@ from mercato.sources.tables import CANCELED
 
 #: Calendar days since an order's last change are told apart by powers of two up to 2^10.
 LONGEST_WAIT = 10
+#: Rows of a few dozen bytes that may be sent to every executor.
+BROADCAST_KINDS = 100_000
 
 
 def _month(ts, later: int = 0):
@@ -108,10 +110,18 @@ def cancellation_risk_backtest(
 
     overall = F.coalesce(F.col("all_canceled") / F.col("all_orders"), F.lit(0.0))
     alike = ["order_status", "wait"]
-    return (
-        orders.where(F.col("snapshot") > F.add_months(last, -snapshots))
+    scored = orders.where(F.col("snapshot") > F.add_months(last, -snapshots))
+    kind = ["snapshot", *alike, "way"]
+    # One risk for each kind of order: kinds are few, however many orders share one.
+    risks = (
+        scored.select(*kind)
+        .distinct()
         .join(_as_of(past, [], "all", snapshots, last), ["snapshot"], "left")
         .join(_as_of(past, alike, "alike", snapshots, last), ["snapshot", *alike], "left")
-        .join(_as_of(past, [*alike, "way"], "paid", snapshots, last), ["snapshot", *alike, "way"], "left")
-        .select("snapshot", "order_id", "order_status", "canceled", drawn("paid", drawn("alike", overall)).alias("risk"))
+        .join(_as_of(past, [*alike, "way"], "paid", snapshots, last), kind, "left")
+        .select(*kind, drawn("paid", drawn("alike", overall)).alias("risk"))
+        .checkpoint()
     )
+    if risks.count() <= BROADCAST_KINDS:
+        risks = F.broadcast(risks)
+    return scored.join(risks, kind).select("snapshot", "order_id", "order_status", "canceled", "risk")
