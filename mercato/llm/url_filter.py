@@ -92,7 +92,7 @@ allow https://popular-crafts.example.org/farmers
 
 #: What each letter of an unknown word costs when a name is split, in natural logarithm; the word itself costs as much as one seen once.
 UNKNOWN_LETTER = -3.0
-#: About so many of the most common words are known, a few megabytes; rarer ones are split like names that nobody has seen.
+#: About so many of the most common words are known unless asked otherwise, a few megabytes.
 VOCABULARY = 200_000
 LONGEST_WORD = 40
 #: Parts of URLs that say nothing about a page, as do words of one or two letters such as language codes.
@@ -110,13 +110,14 @@ class UrlModel(NamedTuple):
     words: dict[str, float]
     unknown: float
     odds: dict[str, float]
+    longest: int = LONGEST_WORD
 
     def split(self, name: str) -> list[str]:
         """The most probable words of a name written together; what holds no known word comes out as it is."""
         best, came = [0.0], [(0, False)]
         for end in range(1, len(name) + 1):
             tried = []
-            for at in range(max(0, end - LONGEST_WORD), end):
+            for at in range(max(0, end - self.longest), end):
                 word = self.words.get(name[at:end])
                 tried.append((best[at] + (self.unknown + UNKNOWN_LETTER * (end - at) if word is None else word), at, word is not None))
             score, *origin = max(tried)
@@ -151,11 +152,11 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, upper, lower), F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
-def text_words(pages: DataFrame) -> DataFrame:
-    """How often each word of 2 to 40 letters stands in the text of all pages: word and count."""
+def text_words(pages: DataFrame, longest: int = LONGEST_WORD) -> DataFrame:
+    """How often each word of 2 to ``longest`` letters stands in the text of all pages: word and count."""
     text = F.lower(F.regexp_replace("html", _MARKUP, " "))
     words = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word"))
-    return words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
+    return words.where(F.length("word").between(2, longest)).groupBy("word").count()
 
 
 def most_common(words: DataFrame, most: int) -> DataFrame:
@@ -174,10 +175,16 @@ def most_common(words: DataFrame, most: int) -> DataFrame:
     return words
 
 
-def fit_url_model(pages: DataFrame, labelled: str = LABELLED) -> UrlModel:
+def fit_url_model(
+    pages: DataFrame, labelled: str = LABELLED, vocabulary: int = VOCABULARY, longest: int = LONGEST_WORD
+) -> UrlModel:
     """Learn from labelled URLs, one a line after block or allow, and from the text of every page in ``html``.
 
-    Without that column only the words of the labelled URLs are known.
+    Without that column only the words of the labelled URLs are known. The
+    model goes to every task, so it is bounded: it knows about the
+    ``vocabulary`` most common words of at most ``longest`` letters. Rarer and
+    longer ones are split like names that nobody has seen, which can change a
+    verdict if a part of such a word is a telling one.
     """
     found = {"block": Counter(), "allow": Counter()}
     for line in labelled.split("\n"):
@@ -189,10 +196,10 @@ def fit_url_model(pages: DataFrame, labelled: str = LABELLED) -> UrlModel:
     totals = {v: sum(c[w] + 1 for w in telling) for v, c in found.items()}
     odds = {w: math.log((found["block"][w] + 1) / totals["block"]) - math.log((found["allow"][w] + 1) / totals["allow"]) for w in telling}
     if "html" in pages.columns:
-        for row in most_common(written(text_words(pages), "page-words"), VOCABULARY).collect():
+        for row in most_common(written(text_words(pages, longest), "page-words"), vocabulary).collect():
             known[row.word] += row["count"]
     total = sum(known.values())
-    return UrlModel({w: math.log(c / total) for w, c in known.items() if len(w) > 1}, -math.log(total), odds)
+    return UrlModel({w: math.log(c / total) for w, c in known.items() if len(w) > 1}, -math.log(total), odds, longest)
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel) -> DataFrame:

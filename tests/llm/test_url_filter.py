@@ -103,3 +103,12 @@ def test_the_most_common_words_are_kept(spark):
     kept = [r["count"] for r in most_common(words, 505).collect()]
     assert kept.count(3) == 5 and kept.count(2) == pytest.approx(500, abs=80) and kept.count(1) == 0
     assert most_common(words, 3000).count() == 3000
+
+
+def test_larger_bounds_change_no_verdict(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+    usual, wide = (
+        {r.page_id: r.verdict for r in judge_urls(table, RULES, fit_url_model(table, **bounds)).collect()}
+        for bounds in ({}, {"vocabulary": 5_000_000, "longest": 200})
+    )
+    assert usual == wide and set(usual.values()) == {"allow", "block"}
