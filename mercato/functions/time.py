@@ -35,3 +35,10 @@ def whole_hours(start: Column, end: Column) -> Column:
 def months_between_starts(start_month: Column, end_month: Column) -> Column:
     """Calendar months between two month starts (31 Jan and 1 Feb are 1 apart)."""
     return F.months_between(end_month, start_month).cast("long")
+
+
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end``, parts of a second included, as DOUBLE."""
+    span = end - start
+    days, hours, minutes, seconds = (F.extract(F.lit(part), span) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return (days.cast("long") * 86400 + hours * 3600 + minutes * 60).cast("double") + seconds.cast("double")

@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.functions.exact import pct
+from mercato.functions.time import month_start
+from mercato.sources.tables import Marketplace, purchase_month
+
 CLOSED = ("delivered", "canceled", "unavailable")
 
 
@@ -62,3 +66,39 @@ def daily_order_backlog(changes: DataFrame) -> DataFrame:
         .where(F.col("orders") > 0)
         .select(F.explode(F.sequence("day", "held_until")).alias("day"), "order_status", "orders")
     )
+
+
+def completeness_by_export_date(t: Marketplace, changes: DataFrame) -> DataFrame:
+    """Delivered share of every purchase month as an export at each later month's start would have shown it.
+
+    An order stands in one status over a span of exports. Orders with the same
+    purchase month, span and outcome are counted together first; only these
+    counts, fewer than the cube of the calendar's months, are spread over exports.
+    """
+    spans = status_spans(changes, month_start(F.col("changed_at"))).where("began")
+    last_export = changes.agg(month_start(F.max("changed_at"))).scalar()
+    counted = (
+        spans.join(t.orders("order_purchase_timestamp"), "order_id")
+        .groupBy(
+            purchase_month().alias("month"),
+            F.add_months("since", 1).alias("first_seen"),
+            F.col("until").alias("last_seen"),
+            (F.col("order_status") == "delivered").alias("delivered"),
+        )
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .withColumns({
+            "first_seen": F.greatest("first_seen", F.add_months("month", 1)),
+            "last_seen": F.least("last_seen", last_export),
+        })
+        .where(F.col("first_seen") <= F.col("last_seen"))
+    )
+    exports = F.explode(F.sequence("first_seen", "last_seen", F.expr("INTERVAL 1 MONTH")))
+    return (
+        counted.select("month", exports.alias("export_date"), "delivered", "orders")
+        .groupBy("month", "export_date")
+        .agg(
+            F.sum("orders").alias("total_orders"),
+            F.coalesce(F.sum(F.when(F.col("delivered"), F.col("orders"))), F.lit(0)).alias("delivered_orders"),
+        )
+        .withColumn("delivered_pct", pct(F.col("delivered_orders"), F.col("total_orders"), 1))
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.exact import pct, rounded_ratio
@@ -103,3 +103,45 @@ def return_after_first_order(t: Marketplace, reviews: DataFrame, days: int = 90)
         .agg(F.count(F.lit(1)).alias("customers"), F.count("returned").alias("returned_customers"))
         .withColumn("returned_pct", pct(F.col("returned_customers"), F.col("customers"), 2))
     )
+
+
+def seller_rating_at_purchase(t: Marketplace, reviews: DataFrame) -> DataFrame:
+    """Per order and seller in it: the seller's reviews and mean score from before the day of purchase.
+
+    Reviews and purchases are reduced to one row per seller and day. A running
+    total over a seller's days, as many as the calendar has at most, tells what
+    was known before each; orders then look up their day.
+    """
+    sellers = t.purchase_units.select("order_id", "seller_id").distinct()
+    scored = (
+        reviews.where(F.col("review_score").isNotNull())
+        .select("review_id", "order_id", "review_score", "created_at")
+        .dropDuplicates(["review_id"])
+        .join(sellers, "order_id")
+        .groupBy("seller_id", F.to_date("created_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("reviews"), F.sum("review_score").alias("score"))
+    )
+    sold = t.orders("order_purchase_timestamp").join(sellers, "order_id").select(
+        "order_id", "seller_id", F.to_date("order_purchase_timestamp").alias("day")
+    )
+    # A day of sales without reviews adds nothing, but needs a row of its own to look up.
+    days = scored.unionByName(
+        sold.select("seller_id", "day", F.lit(0).cast("long").alias("reviews"), F.lit(0).cast("long").alias("score")).distinct()
+    )
+    earlier = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = (
+        days.groupBy("seller_id", "day")
+        .agg(F.sum("reviews").alias("reviews"), F.sum("score").alias("score"))
+        .select(
+            "seller_id",
+            "day",
+            F.coalesce(F.sum("reviews").over(earlier), F.lit(0)).alias("prior_reviews"),
+            F.sum("score").over(earlier).alias("prior_score"),
+        )
+    )
+    return sold.join(known, ["seller_id", "day"]).select(
+        "order_id",
+        "seller_id",
+        "prior_reviews",
+        F.when(F.col("prior_reviews") > 0, F.col("prior_score") / F.col("prior_reviews")).alias("prior_avg_score"),
+    )

@@ -46,3 +46,14 @@ SELECT late, review_score, CAST(customers AS BIGINT) AS customers, CAST(returned
        {ratio('returned_customers', 'customers', 2)} AS returned_pct
 FROM g
 """
+
+SELLER_RATING_AT_PURCHASE_SQL = f"""
+WITH {clean_ctes()},
+s AS (SELECT DISTINCT order_id, seller_id FROM purchase_units),
+r AS (SELECT seller_id, review_score, CAST(created_at AS DATE) AS day
+      FROM (SELECT DISTINCT * FROM reviews WHERE review_score IS NOT NULL) JOIN s USING (order_id))
+SELECT o.order_id, s.seller_id, count(r.review_score) AS prior_reviews, avg(r.review_score) AS prior_avg_score
+FROM clean_orders o JOIN s USING (order_id)
+LEFT JOIN r ON r.seller_id = s.seller_id AND r.day < CAST({TS} AS DATE)
+GROUP BY 1, 2
+"""

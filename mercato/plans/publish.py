@@ -27,19 +27,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def publish(df: DataFrame, path: str, attempts: str) -> int | None:
+def publish(df: DataFrame, path: str, attempts: str, divide_by: str | None = None) -> int | None:
     """Write ``df`` as Parquet at ``path`` unless it is already published there.
 
     Returns the number of rows written, counted while writing, or None when
     the folder was already published. ``attempts`` is a folder for in-progress
-    writes on the same file system as ``path``.
+    writes on the same file system as ``path``. ``divide_by`` names a column
+    whose values get a folder each; rows are gathered by it first, so that a
+    value's rows fill few files, and large values are split.
     """
     spark = df.sparkSession
     if exists(spark, path):
         return None
     attempt = f"{attempts.rstrip('/')}/{uuid.uuid4().hex}"
     rows = Observation("published_rows")
-    df.observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(attempt)
+    if divide_by is not None:
+        df = df.hint("rebalance", F.col(divide_by))
+    df.observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(attempt, partitionBy=divide_by)
     fs, target = filesystem(spark, path)
     parent = target.getParent()
     if parent is not None and not fs.exists(parent):

@@ -21,7 +21,10 @@ from mercato.operators import (
     customers,
     forecast,
     graph,
+    logistics,
+    marts,
     models,
+    outreach,
     payments,
     quality,
     repeat,
@@ -148,11 +151,11 @@ def capped_weighted_retention(spark: SparkSession, folder: str) -> DataFrame:
 # ---- clean tables --------------------------------------------------------
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
+def _stored(df: DataFrame, name: str, divide_by: str | None = None) -> DataFrame:
     """Publish a table in a new folder under the session's work folder and read it back."""
     root = scratch_folder(df.sparkSession, f"load-{name}")
-    publish(df, f"{root}/{name}", f"{root}/_attempts")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{root}/{name}")
+    publish(df, f"{root}/{name}", f"{root}/_attempts", divide_by)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{root}/{name}").select(*df.columns)
 
 
 def load_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,6 +241,8 @@ cross_sell_within_72h = _report(baskets.cross_sell_within)
 cancellation_by_payment = _report(payments.cancellation_by_payment, "payments")
 review_score_by_delay = _report(reviews.review_score_by_delay, "reviews")
 return_after_first_order = _report(reviews.return_after_first_order, "reviews")
+seller_rating_at_purchase = _report(reviews.seller_rating_at_purchase, "reviews")
+completeness_by_export_date = _report(backlog.completeness_by_export_date, "status_changes")
 
 
 def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,3 +261,28 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Write the orders whose payments don't match their units to a table of their own and return them."""
     mismatches = payments.payment_reconciliation(_records(spark, folder, "payments"), _t(spark, folder).purchase_units)
     return _stored(mismatches, "payment-mismatches")
+
+
+# ---- tables for analysts, logistics and outreach ---------------------------
+
+
+def order_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one wide row per order, divided by purchase month, and return the table."""
+    mart = marts.order_mart(_t(spark, folder), _records(spark, folder, "payments"), _records(spark, folder, "reviews"))
+    return _stored(mart, "order-mart", divide_by="purchase_month")
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Write delivered sales at every grain to a table of their own and return it."""
+    return _stored(marts.sales_cube(_t(spark, folder)), "sales-cube")
+
+
+def customer_region_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the periods that people spent in each region to a table of their own and return it."""
+    return _stored(marts.customer_region_history(_t(spark, folder)), "region-history")
+
+
+late_delivery_causes = _report(logistics.late_delivery_causes)
+freight_rebalancing = _report(logistics.freight_rebalancing)
+city_sales = _report(outreach.city_sales)
+reengagement_list = _report(outreach.reengagement_list)

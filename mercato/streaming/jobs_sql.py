@@ -43,3 +43,16 @@ SELECT order_id, max_by(order_status, change_no) AS order_status, max_by(changed
        CAST(count(DISTINCT change_no) AS BIGINT) AS changes
 FROM c GROUP BY 1
 """
+
+STREAMING_OVERDUE_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, CAST(order_estimated_delivery_date AS DATE) AS promised_day FROM purchases),
+c AS (SELECT DISTINCT order_id, change_no, lower(order_status) AS order_status, changed_at FROM status_changes),
+x AS (
+  SELECT order_id, promised_day,
+         max_by(order_status, change_no) FILTER (WHERE CAST(changed_at AS DATE) <= promised_day) AS order_status,
+         min(changed_at) FILTER (WHERE CAST(changed_at AS DATE) > promised_day AND order_status = 'delivered') AS delivered_at
+  FROM o JOIN c USING (order_id) GROUP BY 1, 2)
+SELECT * FROM x
+WHERE promised_day < (SELECT CAST(max(changed_at) AS DATE) FROM c)
+  AND order_status NOT IN ('delivered', 'canceled', 'unavailable')
+"""

@@ -9,6 +9,9 @@ from mercato.operators import (
     categories_sql,
     cohorts_sql,
     customers_sql,
+    logistics_sql,
+    marts_sql,
+    outreach_sql,
     payments_sql,
     quality_sql,
     revenue_sql,
@@ -21,7 +24,7 @@ from tests.compare import differences
 
 SQL_MODULES = (
     quality_sql, customers_sql, cohorts_sql, revenue_sql, categories_sql, sellers_sql, audits_sql, tables_sql,
-    backlog_sql, baskets_sql, payments_sql, reviews_sql,
+    backlog_sql, baskets_sql, payments_sql, reviews_sql, logistics_sql, marts_sql, outreach_sql,
 )
 
 PAIRS = sorted(
