@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.exact import pct, rounded_ratio
+from mercato.functions.sequence import in_sequence
 from mercato.functions.time import whole_days, whole_hours
 from mercato.sources.tables import DELIVERED, Marketplace, purchase_month
 
@@ -205,27 +206,12 @@ GAP_BUCKETS = (("0-72h", 0, 72), ("3-30d", 72, 720), ("30-180d", 720, 4320), ("1
 def second_purchase_gap(t: Marketplace) -> DataFrame:
     """Hours from each repeat buyer's first to second delivered purchase, in four buckets.
 
-    The second-earliest timestamp of a person is found without sorting their
-    orders in one task: timestamps are first counted per (person, timestamp)
-    map-side, the earliest is joined back (adaptive execution splits a skewed
-    person), then the second is either a repeat of the earliest or the
-    smallest later timestamp.
+    A person's orders are put in sequence a day at a time, so one with very many
+    orders is spread over the days of the calendar.
     """
-    ts = t.delivered_with_person("order_purchase_timestamp").groupBy(PERSON, "order_purchase_timestamp").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    first = ts.groupBy(PERSON).agg(F.min("order_purchase_timestamp").alias("t1"), F.sum("n").alias("orders"))
-    second = (
-        ts.join(first.where(F.col("orders") >= 2), PERSON)
-        .groupBy(PERSON, "t1")
-        .agg(
-            F.sum(F.when(F.col("order_purchase_timestamp") == F.col("t1"), F.col("n"))).alias("at_first"),
-            F.min(F.when(F.col("order_purchase_timestamp") > F.col("t1"), F.col("order_purchase_timestamp"))).alias("later"),
-        )
-        .select(
-            PERSON,
-            whole_hours(F.col("t1"), F.when(F.col("at_first") >= 2, F.col("t1")).otherwise(F.col("later"))).alias("gap"),
-        )
+    orders = in_sequence(t.delivered_with_person("order_purchase_timestamp"), PERSON, "order_purchase_timestamp", "order_id")
+    second = orders.where(F.col("position") == 2).select(
+        PERSON, whole_hours(F.col("previous.order_purchase_timestamp"), F.col("order_purchase_timestamp")).alias("gap")
     )
     bucket = F.lit(None).cast("string")
     for name, lo, hi in reversed(GAP_BUCKETS):

@@ -13,10 +13,9 @@ leaks in:
 * calendar days from purchase to arrival and arrival minus promised date
   (positive when late), since a bad first delivery discourages a second.
 
-Every person with exactly one delivered order is then scored. Each person's
-first and second purchase come from two grouped aggregations (partial
-aggregation, no window and no per-person list), so a person with a huge number
-of orders is a hot key, never one oversized task.
+Every person with exactly one delivered order is then scored. Orders are put in
+sequence a day at a time, so a person with a huge number of orders is never one
+oversized task.
 """
 
 from __future__ import annotations
@@ -25,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.linear import logistic_probability
+from mercato.functions.sequence import in_sequence
 from mercato.functions.time import calendar_days
-from mercato.operators.customers import recency_anchor
+from mercato.operators.customers import PERSON, recency_anchor
 from mercato.session import work_root
 from mercato.sources.tables import Marketplace
 
@@ -44,20 +44,14 @@ FEATURES = (
 
 def first_orders(t: Marketplace) -> DataFrame:
     """Per person: ``orders``, ``first_order_id``, ``first_purchase`` and ``second_purchase`` (NULL if none)."""
-    delivered = t.delivered_with_person("order_purchase_timestamp").select(
-        "customer_unique_id", "order_id", F.col("order_purchase_timestamp").alias("ts")
-    )
-    first = delivered.groupBy("customer_unique_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.min(F.struct("ts", "order_id")).alias("f"),
-    ).select("customer_unique_id", "orders", F.col("f.order_id").alias("first_order_id"), F.col("f.ts").alias("first_purchase"))
-    second = (
-        delivered.join(first.select("customer_unique_id", "first_order_id"), "customer_unique_id")
-        .where(F.col("order_id") != F.col("first_order_id"))
-        .groupBy("customer_unique_id")
-        .agg(F.min("ts").alias("second_purchase"))
+    delivered = in_sequence(t.delivered_with_person("order_purchase_timestamp"), PERSON, "order_purchase_timestamp", "order_id")
+    return delivered.where(F.col("position") == 1).select(
+        PERSON,
+        F.col("total").alias("orders"),
+        F.col("order_id").alias("first_order_id"),
+        F.col("order_purchase_timestamp").alias("first_purchase"),
+        F.col("following.order_purchase_timestamp").alias("second_purchase"),
     )
-    return first.join(second, "customer_unique_id", "left")
 
 
 def first_order_features(t: Marketplace) -> DataFrame:
