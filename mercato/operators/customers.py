@@ -115,12 +115,15 @@ def customer_rfm_base(t: Marketplace) -> DataFrame:
     """Per person: last delivered purchase, delivered orders and spend, over orders with units.
 
     Units are totalled per order before the join, so the join with orders runs
-    at order grain and reuses the ``order_id`` partitioning of both sides.
+    at order grain and reuses the ``order_id`` partitioning of both sides. People
+    are attached last, unless they are stored with the orders.
     """
-    orders = t.delivered_orders("customer_id", "order_purchase_timestamp").join(t.unit_totals(), "order_id")
+    if t.attributed is None:
+        orders = t.with_person(t.delivered_orders("customer_id", "order_purchase_timestamp").join(t.unit_totals(), "order_id"))
+    else:
+        orders = t.attributed.join(t.unit_totals(), "order_id")
     return (
-        t.with_person(orders)
-        .groupBy(PERSON)
+        orders.groupBy(PERSON)
         .agg(
             F.max("order_purchase_timestamp").alias("last_order_date"),
             F.count(F.lit(1)).alias("frequency"),

@@ -17,9 +17,13 @@ from mercato.sources.tables import DELIVERED, Marketplace, purchase_month
 
 
 def identity_cardinality(t: Marketplace) -> DataFrame:
-    """Distinct per-order customer ids against distinct people, over all buyers rows."""
+    """Distinct per-order customer ids against distinct people, over all buyers rows.
+
+    Clean tables have one row per customer id, so there ids need only be counted.
+    """
+    ids = F.count("customer_id") if t.clean else F.count_distinct("customer_id")
     return t.buyers.agg(
-        F.count_distinct("customer_id").alias("unique_order_customer_ids"),
+        ids.alias("unique_order_customer_ids"),
         F.count_distinct("customer_unique_id").alias("unique_real_customers"),
     )
 
@@ -74,10 +78,14 @@ def freight_consistency(t: Marketplace, top_n: int = 20) -> DataFrame:
     """Repeated units of one product from one seller in one order, and their freight values.
 
     Every unit row counts, whatever its order or references. Returns the
-    ``top_n`` groups with the most units (ties by the keys ascending).
+    ``top_n`` groups with the most units (ties by the keys ascending). Units are
+    divided by group once, which serves both the distinct values and the counts.
     """
+    group = ("order_id", "seller_id", "product_id")
     groups = (
-        t.purchase_units.groupBy("order_id", "seller_id", "product_id")
+        t.purchase_units.select(*group, "freight_value")
+        .repartition(*group)
+        .groupBy(*group)
         .agg(
             F.count(F.lit(1)).alias("units_of_this_product"),
             F.count_distinct("freight_value").alias("distinct_freight_per_product"),

@@ -5,7 +5,8 @@ Steps, each skipped on restart when its output is already published:
 1. read the five raw tables with declared schemas;
 2. validate the inputs (file columns and types, non-NULL keys, repeated keys
    being exact copies) and stop before any report if they fail;
-3. publish the clean tables, which also cuts the lineage every report shares;
+3. publish the clean tables, and the delivered orders with the people who placed
+   them, which also cuts the lineage the reports share;
 4. publish each report, computed from the clean tables;
 5. publish the manifest: one row per report with its row count.
 
@@ -16,6 +17,7 @@ uninterrupted run.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +56,36 @@ class InputError(ValueError):
     """The raw tables break the input contract; no report was run."""
 
 
+def rows_differ(df: DataFrame, keys: tuple[str, ...]) -> bool:
+    """Whether any rows share a key without being copies: the smallest row of a key isn't its largest."""
+    row = F.struct(*df.columns)
+    per_key = df.groupBy(*keys).agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    return not per_key.where(~F.col("low").eqNullSafe(F.col("high"))).isEmpty()
+
+
+def key_problems(df: DataFrame, name: str, keys: tuple[str, ...]) -> list[str]:
+    """NULL keys, and rows that share a key but differ.
+
+    Keys and rows are first compared by 64-bit hashes, so that no whole row is
+    shuffled. Only where rows under one key hash differ are the rows themselves compared.
+    """
+    no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    # The hash passes over NULLs, so where they stand is hashed too.
+    row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    per_key = df.groupBy(F.xxhash64(*keys).alias("key")).agg(
+        F.count_if(no_key).alias("no_key"), F.min(row).alias("low"), F.max(row).alias("high")
+    )
+    stats = per_key.agg(
+        F.coalesce(F.sum("no_key"), F.lit(0)).alias("null_keys"), F.count_if(F.col("low") != F.col("high")).alias("suspects")
+    ).first()
+    problems = []
+    if stats["null_keys"]:
+        problems.append(f"{name} has {stats['null_keys']} rows with a NULL key")
+    if stats["suspects"] and rows_differ(df, keys):
+        problems.append(f"{name} has rows that share a key but differ")
+    return problems
+
+
 def validate_inputs(spark: SparkSession, paths: dict[str, str], t: Marketplace) -> None:
     """Check file schemas against the declared ones, NULL keys, and that repeated keys are copies."""
     problems = []
@@ -67,19 +99,7 @@ def validate_inputs(spark: SparkSession, paths: dict[str, str], t: Marketplace)
     if problems:
         raise InputError("; ".join(problems))
     for name, keys in KEYS.items():
-        df = getattr(t, name)
-        # Rows that share a key are copies if the smallest equals the largest.
-        row = F.struct(*df.columns)
-        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(row).alias("_low"), F.max(row).alias("_high"))
-        no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-        stats = per_key.agg(
-            F.coalesce(F.sum(F.when(no_key, F.col("_n"))), F.lit(0)).alias("null_keys"),
-            F.count_if(~F.col("_low").eqNullSafe(F.col("_high"))).alias("differing"),
-        ).first()
-        if stats["null_keys"]:
-            problems.append(f"{name} has {stats['null_keys']} rows with a NULL key")
-        if stats["differing"]:
-            problems.append(f"{name} has rows that share a key but differ")
+        problems += key_problems(getattr(t, name), name, keys)
     if problems:
         raise InputError("; ".join(problems))
 
@@ -118,6 +138,9 @@ def run_report_batch(spark: SparkSession, raw_folder: str, output_folder: str) -
     for name, build in CLEAN.items():
         publish(build(raw), f"{out}/clean/{name}", attempts)
     clean = Marketplace.from_paths(spark, {name: f"{out}/clean/{name}" for name in CLEAN}, clean=True)
+    attributed = clean.delivered_with_person("order_purchase_timestamp").drop("customer_id")
+    publish(attributed, f"{out}/clean/delivered_with_person", attempts)
+    clean = replace(clean, attributed=spark.read.schema(attributed.schema).parquet(f"{out}/clean/delivered_with_person"))
     counts = []
     for name, report in REPORTS.items():
         path = f"{out}/reports/{name}"

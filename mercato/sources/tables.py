@@ -34,6 +34,8 @@ class Marketplace:
     ``purchases`` and ``buyers`` may hold identical repeated rows unless
     ``clean`` is set, in which case they are taken as already deduplicated
     with lower-case status (the output of :func:`clean_purchases`).
+    ``attributed`` may hold the stored result of :meth:`delivered_with_person`
+    over these tables, without ``customer_id``, for reports that share it.
     """
 
     purchases: DataFrame
@@ -42,6 +44,7 @@ class Marketplace:
     catalog: DataFrame
     merchants: DataFrame
     clean: bool = False
+    attributed: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, clean: bool = False) -> "Marketplace":
@@ -60,7 +63,7 @@ class Marketplace:
         Deduplication and lower-casing are idempotent, so purchases that are
         already clean may be given to a raw bundle.
         """
-        return replace(self, purchases=purchases)
+        return replace(self, purchases=purchases, attributed=None)
 
     # ---- cleaned views -------------------------------------------------
     def orders(self, *columns: str, statuses: tuple[str, ...] | None = None, keep: Column | None = None) -> DataFrame:
@@ -102,7 +105,12 @@ class Marketplace:
         return orders.join(self.customers("customer_unique_id"), "customer_id", how)
 
     def delivered_with_person(self, *columns: str) -> DataFrame:
-        """Delivered orders that have a customer record, with the person id."""
+        """Delivered orders that have a customer record, with the person id.
+
+        Read from ``attributed`` where that holds all of ``columns``.
+        """
+        if self.attributed is not None and set(columns) <= set(self.attributed.columns):
+            return self.attributed.select(*dict.fromkeys(["order_id", *columns, "customer_unique_id"]))
         cols = list(dict.fromkeys(["customer_id", *columns]))
         return self.with_person(self.delivered_orders(*cols))
 

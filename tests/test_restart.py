@@ -3,13 +3,16 @@
 import glob
 import os
 import shutil
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
+from mercato.operators import cohorts, customers, quality
 from mercato.plans import batch, reports
 from mercato.sources.tables import Marketplace
 from mercato.streaming import jobs
+from tests import fixture
 from tests.compare import differences
 from mercato.streaming import jobs_sql
 
@@ -110,6 +113,27 @@ def test_batch_rejects_bad_input(spark, data_root, tmp_path):
     assert not os.path.exists(tmp_path / "out" / "reports")
 
 
+def test_repeated_keys_must_be_copies(spark):
+    def problems(*rows):
+        return batch.key_problems(spark.createDataFrame(rows, "id string, no int, x int, y int"), "t", ("id", "no"))
+
+    assert problems(("a", 1, 5, None), ("a", 1, 5, None), ("b", 1, None, 5)) == []
+    assert problems(("a", 1, 5, None), ("a", 1, None, 5)) == ["t has rows that share a key but differ"]
+    assert problems(("a", None, 5, 5), ("a", None, 5, 5), ("b", 1, 5, 5)) == ["t has 2 rows with a NULL key"]
+
+
+def test_batch_shares_what_its_reports_need(spark):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    t = fixture.build(spark)
+    assert plan(quality.freight_consistency(t)).count("Exchange hashpartitioning") == 1
+    stored = replace(t, attributed=t.delivered_with_person("order_purchase_timestamp").drop("customer_id").localCheckpoint())
+    assert "Join" in plan(customers.customer_frequency(t)) and "Join" not in plan(customers.customer_frequency(stored))
+    for report in (customers.customer_frequency, customers.rfm_segments, cohorts.retention_matrix):
+        assert sorted(map(tuple, report(stored).collect())) == sorted(map(tuple, report(t).collect()))
+
+
 def test_batch_refuses_to_go_on_with_other_input(spark, data_root, tmp_path, monkeypatch):
     folder, out = str(tmp_path / "raw"), str(tmp_path / "out")
     for name in ("purchases", "buyers", "purchase_units", "catalog", "merchants"):
