@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.sequence import in_sequence
 from mercato.functions.time import calendar_days
 from mercato.operators.customers import PERSON
+from mercato.session import work_root
 from mercato.sources.tables import Marketplace, purchase_month
 
 MONEY = "decimal(38,2)"
@@ -103,7 +106,8 @@ def sales_cube(t: Marketplace) -> DataFrame:
     Units are first reduced to one row per order and category, of which one is
     marked. Orders are then sums at every grain: of all rows where categories are
     apart, of marked rows where they are not. Only people need telling apart;
-    they are kept through one round of subtotals and counted in a second.
+    they are kept through one round of subtotals and counted in a second. Each
+    grain is totalled by itself, so that no task holds the people of all grains.
     """
     per_category = (
         t.purchase_units.join(t.catalog.select("product_id", "product_category_name"), "product_id", "left")
@@ -123,16 +127,20 @@ def sales_cube(t: Marketplace) -> DataFrame:
             F.sum("part.revenue").cast(MONEY).alias("revenue"),
         )
     )
-    splits = list(SPLITS.values())
-    sets = [[c for name, c in SPLITS.items() if name in grain.split(",")] for grain in GRAINS]
-    grain = F.concat_ws(",", *[F.when(F.grouping(c) == 0, name) for name, c in SPLITS.items()])
-    people = sold.groupingSets([[*s, PERSON] for s in sets], *splits, PERSON).agg(
-        F.when(grain == "", "all").otherwise(grain).alias("grain"),
-        F.when(F.grouping("product_category_name") == 0, F.sum("in_category")).otherwise(F.sum("in_all")).alias("orders"),
-        F.sum("revenue").alias("revenue"),
-    )
-    return people.groupBy("grain", *splits).agg(
+    work_root(t.purchases.sparkSession)
+    sold = sold.checkpoint()  # read once for each grain
+    return reduce(DataFrame.unionByName, [_subtotals(sold, grain) for grain in GRAINS])
+
+
+def _subtotals(sold: DataFrame, grain: str) -> DataFrame:
+    # The grain is a key too, so that "all" has no row where nothing was sold.
+    splits = [c for name, c in SPLITS.items() if name in grain.split(",")]
+    orders = "in_category" if SPLITS["category"] in splits else "in_all"
+    people = sold.groupBy(*splits, PERSON).agg(F.sum(orders).alias("orders"), F.sum("revenue").alias("revenue"))
+    totals = people.groupBy(F.lit(grain).alias("grain"), *splits).agg(
         F.sum("orders").cast("long").alias("orders"),
         F.count(PERSON).alias("buyers"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
     )
+    keys = [F.col(c) if c in splits else F.lit(None).cast(sold.schema[c].dataType).alias(c) for c in SPLITS.values()]
+    return totals.select("grain", *keys, "orders", "buyers", "revenue")

@@ -46,6 +46,13 @@ def test_cube_keeps_unknown_apart_from_all(spark):
     assert rows["month", date(2020, 6, 1), None, None] == (1, 1, D("168.00"))  # one order, two categories
 
 
+def test_cube_totals_each_grain_by_itself(spark):
+    t = fixture.build(spark)
+    cube = marts.sales_cube(t)
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    assert marts.sales_cube(t.with_purchases(t.purchases.limit(0))).collect() == []
+
+
 def test_order_table_is_divided_by_month(spark, data_root):
     mart = reports.order_mart(spark, f"{data_root}/odd")
     assert all("purchase_month=" in f for f in mart.inputFiles())
